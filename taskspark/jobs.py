@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import access, creates, dashboard, integrity, logins, reads, replay, reports, task_changes
+from .operators import (access, creates, dashboard, integrity, logins, reads, replay, reports, task_changes,
+                        user_changes)
 from .session import ensure_checkpoint_dir, run_dir
 from .sources import schema, sinks
 from .sources.tables import load_table
@@ -356,3 +357,81 @@ def approx_description_length_quantiles(spark: SparkSession, root: str) -> DataF
 
 def late_commands(spark: SparkSession, root: str, limit_s: float = 60.0) -> DataFrame:
     return reports.late_commands(_t(spark, root, "task_commands"), limit_s)
+
+
+# ------------------------------------------------------------------ people
+
+def _users_log(spark, root, ops=None):
+    users, log = _t(spark, root, "users"), _t(spark, root, "user_commands")
+    if ops:
+        log = log.where(F.col("op").isin(*ops))
+    return users, log
+
+
+def apply_user_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the people log in seq order; write the new table and every command's outcome."""
+    users, log = _users_log(spark, root)
+    decided = user_changes.decide_user_commands(users, log)
+    out = out or run_dir(spark, "apply_user_commands")
+    sinks.write_table(user_changes.user_outcomes(decided), f"{out}/outcomes")
+    sinks.write_table(user_changes.final_users(users, decided), f"{out}/users")
+    return spark.read.schema(schema.USERS).parquet(f"{out}/users")
+
+
+def create_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Insert people from create commands in order; returns each command's code and new id."""
+    users, log = _users_log(spark, root, ["create"])
+    decided = user_changes.decide_user_commands(users, log)
+    out = out or run_dir(spark, "create_users")
+    sinks.write_table(user_changes.user_outcomes(decided), f"{out}/outcomes")
+    sinks.write_table(user_changes.final_users(users, decided), f"{out}/users")
+    return spark.read.parquet(f"{out}/outcomes").select("seq", "code", "id")
+
+
+def update_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply update commands in order; returns each command's code and writes the new table."""
+    users, log = _users_log(spark, root, ["update"])
+    decided = user_changes.decide_user_commands(users, log)
+    out = out or run_dir(spark, "update_users")
+    sinks.write_table(user_changes.user_outcomes(decided), f"{out}/outcomes")
+    sinks.write_table(user_changes.final_users(users, decided), f"{out}/users")
+    return spark.read.parquet(f"{out}/outcomes").select("seq", "code")
+
+
+def user_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every version of every person under the people log, written as a history table."""
+    users, log = _users_log(spark, root)
+    decided = user_changes.decide_user_commands(users, log)
+    out = out or run_dir(spark, "user_history")
+    sinks.write_table(user_changes.user_history(users, decided), out)
+    return spark.read.parquet(out)
+
+
+def deactivate_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    users, log = _users_log(spark, root)
+    new, outcomes = user_changes.deactivate_users(users, log)
+    out = out or run_dir(spark, "deactivate_users")
+    sinks.write_table(outcomes, f"{out}/outcomes")
+    sinks.write_table(new, f"{out}/users")
+    return spark.read.schema(schema.USERS).parquet(f"{out}/users")
+
+
+def set_user_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    users, log = _users_log(spark, root)
+    new, outcomes = user_changes.set_user_status(users, log)
+    out = out or run_dir(spark, "set_user_status")
+    sinks.write_table(outcomes, f"{out}/outcomes")
+    sinks.write_table(new, f"{out}/users")
+    return spark.read.schema(schema.USERS).parquet(f"{out}/users")
+
+
+def purge_users_cascade(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hard-delete purged people and their tasks; returns tasks removed per person."""
+    users, log = _users_log(spark, root)
+    tasks = _t(spark, root, "tasks")
+    report, new_users, new_tasks = user_changes.purge_users(users, tasks, log)
+    out = out or run_dir(spark, "purge_users_cascade")
+    sinks.write_table(new_users, f"{out}/users")
+    sinks.write_table(new_tasks, f"{out}/tasks")
+    sinks.write_table(report, f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
