@@ -22,6 +22,7 @@ from .operators import (access, creates, dashboard, integrity, logins, reads, re
 from .session import ensure_checkpoint_dir, run_dir
 from .sources import schema, sinks
 from .sources.tables import load_table
+from .streaming import streams
 
 # Signing key of the sample access logs (a published, non-secret demo key).
 SAMPLE_TOKEN_KEY = "demo-signing-key-not-a-secret"
@@ -435,3 +436,63 @@ def purge_users_cascade(spark: SparkSession, root: str, out: str | None = None)
     sinks.write_table(new_tasks, f"{out}/tasks")
     sinks.write_table(report, f"{out}/report")
     return spark.read.parquet(f"{out}/report")
+
+
+# --------------------------------------------------------------- streaming
+
+def stream_access_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the access-log audit stream over the log under ``root`` and return its audit table."""
+    out = out or run_dir(spark, "stream_access_audit")
+    streams.run_to_end(streams.start_access_audit(spark, root, out, token_key(spark)))
+    return spark.read.parquet(f"{out}/audit")
+
+
+def stream_login_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_login_audit")
+    streams.run_to_end(streams.start_login_audit(spark, root, _t(spark, root, "users"), out))
+    return spark.read.parquet(f"{out}/audit").select(*logins.LOGIN_AUDIT_COLUMNS)
+
+
+def stream_route_counts_hourly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_route_counts_hourly")
+    streams.run_to_end(streams.start_route_counts_hourly(spark, root, out, token_key(spark)))
+    return streams.SnapshotStore(spark, f"{out}/counts").latest()
+
+
+def _task_stream(spark, root, name, out):
+    tasks, users, _ = _tul(spark, root)
+    out = out or run_dir(spark, name)
+    streams.run_to_end(streams.start_task_commands(spark, root, tasks, users, out))
+    return out, tasks
+
+
+def stream_task_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the task log into a task table snapshot; returns the current table."""
+    out, tasks = _task_stream(spark, root, "stream_task_commands", out)
+    return streams.SnapshotStore(spark, f"{out}/tasks", initial=tasks).latest()
+
+
+def stream_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the task log and keep the dashboard counters; returns the current row."""
+    out, _ = _task_stream(spark, root, "stream_dashboard", out)
+    return streams.SnapshotStore(spark, f"{out}/dashboard").latest()
+
+
+def stream_user_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    users = _t(spark, root, "users")
+    out = out or run_dir(spark, "stream_user_commands")
+    streams.run_to_end(streams.start_user_commands(spark, root, users, out))
+    return streams.SnapshotStore(spark, f"{out}/users", initial=users).latest()
+
+
+def stream_task_creates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream create bodies into new tasks; returns every created task with its (seq, pos)."""
+    tasks, users, _ = _tul(spark, root)
+    out = out or run_dir(spark, "stream_task_creates")
+    streams.run_to_end(streams.start_task_creates(spark, root, tasks, users, out))
+    done = streams.SnapshotStore(spark, f"{out}/created").committed()
+    made = spark.read.parquet(f"{out}/new").where(F.col("batch").isin(*done)) if done else None
+    if made is None:
+        return spark.createDataFrame([], "seq bigint, pos int, id bigint, title string, description string, "
+                                         "status string, userId bigint, createdAt timestamp_ntz")
+    return made.drop("batch")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import TASK_STATUSES, canonical, description_fits, text_fits
 from ..plans.scan import LAST, SUM, Chunking, plan_chunks, prefix_scan
+from ..session import ensure_checkpoint_dir
 from ..sources.schema import TASK_COLUMNS, TITLE_MAX
 
 TASK_OPS = ("update", "set_status", "delete", "assign", "unassign")
@@ -130,6 +131,10 @@ def judge_commands(tasks: DataFrame, users: DataFrame, log: DataFrame,
         "status_canonical": canonical("status", TASK_STATUSES),
         "status_ok": status_valid(),
     })
+    # The judged log fans out into several scans; cut its lineage once so
+    # each branch reads the stored rows instead of recomputing the joins.
+    ensure_checkpoint_dir(c.sparkSession)
+    c = c.checkpoint()
     if chunking is None:
         chunking = plan_chunks(c, "seq")
 
@@ -141,7 +146,7 @@ def judge_commands(tasks: DataFrame, users: DataFrame, log: DataFrame,
                            F.struct(F.col("status_canonical").alias("status"))),
     }, LAST, chunking)
     c = c.withColumn("_base", F.when(F.col("_last_asg").isNotNull(), F.col("_last_asg.userId"))
-                     .otherwise(F.col("_t_owner")))
+                     .otherwise(F.col("_t_owner"))).checkpoint()
 
     is_unassign = F.coalesce(on_task & (op == "unassign") & F.col("userId").isNotNull(), F.lit(False))
     un_rows = c.where(is_unassign)

@@ -90,11 +90,12 @@ def _round(cmds: DataFrame, decided: DataFrame, users: DataFrame, max_id: int,
     }, LAST, chunking)
     stored_or_created = F.col("_stored_keys")
     cur = F.coalesce(F.col("_prev_keys"), stored_or_created)
-    c = c.withColumns({"cur_email": cur["e"], "cur_document": cur["d"]})
+    c = c.withColumns({"cur_email": cur["e"], "cur_document": cur["d"]}).checkpoint()
 
     verdicts = c
     for field, cur_col in (("email", "cur_email"), ("document", "cur_document")):
-        verdicts = _holders_before(verdicts, users, field, cur_col, chunking)
+        verdicts = verdicts.join(_holders_before(c, users, field, cur_col, chunking), "seq", "left").withColumn(
+            f"_holders_{field}", F.coalesce(F.col(f"_holders_{field}"), F.lit(0)))
 
     clash = (F.col("_holders_email") - F.when(folded("cur_email") == folded("email"), 1).otherwise(0) > 0) | \
             (F.col("_holders_document") - F.when(folded("cur_document") == folded("document"), 1).otherwise(0) > 0)
@@ -108,7 +109,7 @@ def _round(cmds: DataFrame, decided: DataFrame, users: DataFrame, max_id: int,
 
 
 def _holders_before(c: DataFrame, users: DataFrame, field: str, cur_col: str, chunking: Chunking) -> DataFrame:
-    """Add ``_holders_<field>``: people holding the command's value just before it.
+    """``(seq, _holders_<field>)``: people holding the command's value just before it.
 
     Stored people count from the start; accepted creates and updates add +1
     on the value they take and -1 on the value they leave.  Events sit at
@@ -136,8 +137,7 @@ def _holders_before(c: DataFrame, users: DataFrame, field: str, cur_col: str, ch
     answers = (scanned.where(F.col("_q").isNotNull()).join(stored, key, "left")
                .select(F.col("_q").alias("seq"),
                        (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_before")).alias(f"_holders_{field}")))
-    return c.join(answers, "seq", "left").withColumn(
-        f"_holders_{field}", F.coalesce(F.col(f"_holders_{field}"), F.lit(0)))
+    return answers
 
 
 def decide_user_commands(users: DataFrame, log: DataFrame, max_rounds: int = 50,

@@ -73,12 +73,14 @@ def _combine(kind: str, inside: Column, carry: Column) -> Column:
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: str, values: dict[str, Column],
-                kind: str = LAST, chunking: Chunking | None = None) -> DataFrame:
+                kind: str = LAST, chunking: Chunking | None = None, null_keys: bool = False) -> DataFrame:
     """Add one column per entry of ``values``: its scan over strictly earlier rows.
 
     ``kind`` is ``last`` (the value of the latest earlier row where it is not
     NULL), ``max`` or ``sum``.  Rows are ordered by ``order`` (unique per key
-    for ``last``); NULL keys form their own group.
+    for ``last``).  With ``null_keys`` a NULL key is a group of its own;
+    without it (the default, for keys that are never NULL) the carry join is
+    a plain equi-join that reuses the window's partitioning.
     """
     if chunking is None:
         chunking = plan_chunks(df, order)
@@ -98,7 +100,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: str, values: dict[str, Co
         summary_aggs = [F.max(F.col(t)).alias(t) for t in tmp.values()]
     else:
         summary_aggs = [F.sum(F.col(t)).alias(t) for t in tmp.values()]
-    summary = rows.groupBy(*keys, chunk).agg(*summary_aggs)
+    # Summarise the windowed rows: they are already hash-partitioned by
+    # (keys, chunk), so this aggregation and the join below reuse the
+    # window's shuffle instead of recomputing the input.
+    summary = inside.groupBy(*keys, chunk).agg(*summary_aggs)
     earlier = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(chunk)).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = summary.select(*keys, chunk, *[_within(kind, F.col(t), earlier).alias(f"{t}_carry")
@@ -106,7 +111,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: str, values: dict[str, Co
 
     c = carry.alias("_carry")
     i = inside.alias("_rows")
-    cond = [F.col(f"_rows.{k}").eqNullSafe(F.col(f"_carry.{k}")) for k in keys + [chunk]]
+    if null_keys:
+        cond = [F.col(f"_rows.{k}").eqNullSafe(F.col(f"_carry.{k}")) for k in keys + [chunk]]
+    else:
+        cond = [F.col(f"_rows.{k}") == F.col(f"_carry.{k}") for k in keys + [chunk]]
     joined = i.join(c, cond, "left")
     out_cols = [F.col(f"_rows.{name}") for name in df.columns]
     out_cols += [_combine(kind, F.col(f"_rows.{t}_in"), F.col(f"_carry.{t}_carry")).alias(name)
