@@ -8,11 +8,11 @@ segment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import col
-from .tokens import token_check
+from .tokens import with_token_check
 
 PUBLIC, TOKEN, ADMIN = "public", "token", "admin"
 
@@ -78,28 +78,28 @@ def match_route(method, norm_path) -> Column:
     return F.struct(route.alias("route"), guard.alias("guard"))
 
 
-def access_verdict(method, path, header, ts, key: str) -> Column:
-    """Struct ``(route, guard, code, token)`` for one logged request.
+def with_access_verdict(df: DataFrame, method: str, path: str, header: str, ts: str, key: str) -> DataFrame:
+    """Add ``norm_path``, ``route``, ``guard``, ``code`` and the token struct ``tok``.
 
     code is 204 for OPTIONS, 404 when no route matches, 200 on public routes,
     else the token guard's 401 or 403, 403 when an admin route sees a role
     claim other than exactly ``admin``, and 200 otherwise.
     """
+    d = df.withColumn("norm_path", normalized_path(path))
+    d = d.withColumn("_r", match_route(method, "norm_path"))
+    d = with_token_check(d, header, ts, key, "tok")
     options = F.upper(col(method)) == F.lit("OPTIONS")
-    r = match_route(method, normalized_path(path))
-    tok = token_check(header, ts, key)
     code = (F.when(options, F.lit(204))
-            .when(r["route"].isNull(), F.lit(404))
-            .when(r["guard"] == F.lit(PUBLIC), F.lit(200))
-            .when(tok["code"] != 200, tok["code"])
-            .when((r["guard"] == F.lit(ADMIN)) & ~tok["role"].eqNullSafe(F.lit("admin")), F.lit(403))
+            .when(F.col("_r.route").isNull(), F.lit(404))
+            .when(F.col("_r.guard") == F.lit(PUBLIC), F.lit(200))
+            .when(F.col("tok.code") != 200, F.col("tok.code"))
+            .when((F.col("_r.guard") == F.lit(ADMIN)) & ~F.col("tok.role").eqNullSafe(F.lit("admin")), F.lit(403))
             .otherwise(F.lit(200)))
-    return F.struct(
-        F.when(~options, r["route"]).alias("route"),
-        F.when(~options, r["guard"]).alias("guard"),
-        code.alias("code"),
-        tok.alias("token"),
-    )
+    return d.withColumns({
+        "route": F.when(~options, F.col("_r.route")),
+        "guard": F.when(~options, F.col("_r.guard")),
+        "code": code.cast("int"),
+    }).drop("_r")
 
 
 def path_segment(norm_path, index: int) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import col
@@ -59,53 +59,52 @@ def epoch_seconds_to_utc(seconds: Column) -> Column:
     return F.timestamp_add("MICROSECOND", (seconds * F.lit(1_000_000)).cast("bigint"), epoch)
 
 
-def _json_object(text: Column) -> Column:
-    """The text parsed as a variant when it is a JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+TOKEN_FIELDS = ["code", "token", "signed", "id", "role", "name", "issued_at", "expires_at"]
 
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def with_token_check(df: DataFrame, header: str, ts: str, key: str, into: str = "tok") -> DataFrame:
+    """Add a struct column ``into`` with the token guard's verdict at time ``ts``.
 
-
-def token_check(header, ts, key: str) -> Column:
-    """Check a raw Authorization header at time ``ts``.
-
-    Returns a struct ``(code, token, signed, id, role, name, issued_at,
-    expires_at)``: code 401 without an exact ``Bearer `` prefix, 403 for a token
-    that is malformed, not HS256, wrongly signed or expired at ``ts``, else 200.
-    ``signed`` tells whether the signature is valid whatever the expiry.
+    The struct is ``(code, token, signed, id, role, name, issued_at,
+    expires_at)``: code 401 without an exact ``Bearer `` prefix, 403 for a
+    token that is malformed, not HS256, wrongly signed or expired at ``ts``,
+    else 200.  ``signed`` tells whether the signature is valid whatever the
+    expiry.  Each step is its own projection, so the JSON parses and the two
+    hashes run once per row even though several fields read them.
     """
-    token = bearer_token(header)
-    parts = F.split(token, r"\.", -1)
-    three = F.size(parts) == 3
-    p0, p1, p2 = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    head = _json_object(base64url_decode(p0).cast("string"))
-    body = _json_object(base64url_decode(p1).cast("string"))
-    alg_ok = F.try_variant_get(head, "$.alg", "string") == F.lit("HS256")
-    mac = hmac_sha256(key, F.encode(F.concat_ws(".", p0, p1), "UTF-8"))
-    sig_ok = base64url_encode(mac) == p2
-    signed = F.coalesce(three & alg_ok & body.isNotNull() & sig_ok, F.lit(False))
-
-    exp_type = _json_type(body, "$.exp")
-    exp_num = F.try_variant_get(body, "$.exp", "double")
-    exp_ok = exp_type.isNull() | (exp_num.isNotNull() & ~exp_type.isin("STRING", "BOOLEAN"))
-    expires_at = epoch_seconds_to_utc(exp_num)
-    issued_at = epoch_seconds_to_utc(F.try_variant_get(body, "$.iat", "double"))
-    live = exp_type.isNull() | (col(ts) < expires_at)
-    valid = signed & exp_ok & F.coalesce(live, F.lit(False))
-
-    code = (F.when(token.isNull(), F.lit(401))
-            .when(valid, F.lit(200))
-            .otherwise(F.lit(403)))
-    return F.struct(
-        code.alias("code"),
-        token.alias("token"),
-        signed.alias("signed"),
-        F.try_variant_get(body, "$.id", "bigint").alias("id"),
-        F.try_variant_get(body, "$.role", "string").alias("role"),
-        F.try_variant_get(body, "$.name", "string").alias("name"),
-        issued_at.alias("issued_at"),
-        expires_at.alias("expires_at"),
+    c = df.columns
+    d = df.withColumn("_tk", bearer_token(header))
+    d = d.withColumn("_tp", F.split(F.col("_tk"), r"\.", -1))
+    d = d.withColumns({
+        "_t3": F.size("_tp") == 3,
+        "_p0": F.get("_tp", 0), "_p1": F.get("_tp", 1), "_p2": F.get("_tp", 2),
+    })
+    d = d.withColumns({
+        "_hv": F.try_parse_json(base64url_decode(F.col("_p0")).cast("string")),
+        "_bv": F.try_parse_json(base64url_decode(F.col("_p1")).cast("string")),
+        "_mac": base64url_encode(hmac_sha256(key, F.encode(F.concat_ws(".", "_p0", "_p1"), "UTF-8"))),
+    })
+    d = d.withColumns({
+        "_hobj": F.coalesce(F.schema_of_variant("_hv").startswith("OBJECT"), F.lit(False)),
+        "_bobj": F.coalesce(F.schema_of_variant("_bv").startswith("OBJECT"), F.lit(False)),
+        "_exp_type": F.schema_of_variant(F.try_variant_get("_bv", "$.exp", "variant")),
+        "_exp": F.try_variant_get("_bv", "$.exp", "double"),
+        "_iat": F.try_variant_get("_bv", "$.iat", "double"),
+        "_alg": F.try_variant_get("_hv", "$.alg", "string"),
+    })
+    d = d.withColumn("_signed", F.coalesce(F.col("_t3") & F.col("_hobj") & (F.col("_alg") == "HS256")
+                                           & F.col("_bobj") & (F.col("_mac") == F.col("_p2")), F.lit(False)))
+    d = d.withColumn("_expires", epoch_seconds_to_utc(F.col("_exp")))
+    exp_ok = F.col("_exp_type").isNull() | (F.col("_exp").isNotNull() & ~F.col("_exp_type").isin("STRING", "BOOLEAN"))
+    live = F.col("_exp_type").isNull() | (col(ts) < F.col("_expires"))
+    valid = F.col("_signed") & exp_ok & F.coalesce(live, F.lit(False))
+    code = F.when(F.col("_tk").isNull(), F.lit(401)).when(valid, F.lit(200)).otherwise(F.lit(403))
+    out = F.struct(
+        code.alias("code"), F.col("_tk").alias("token"), F.col("_signed").alias("signed"),
+        F.when(F.col("_bobj"), F.try_variant_get("_bv", "$.id", "bigint")).alias("id"),
+        F.when(F.col("_bobj"), F.try_variant_get("_bv", "$.role", "string")).alias("role"),
+        F.when(F.col("_bobj"), F.try_variant_get("_bv", "$.name", "string")).alias("name"),
+        epoch_seconds_to_utc(F.col("_iat")).alias("issued_at"),
+        F.col("_expires").alias("expires_at"),
     )
+    return d.select(*c, out.alias(into))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.routes import ADMIN, CHANGE_METHODS, PUBLIC, access_verdict, normalized_path, path_segment
+from ..functions.routes import ADMIN, CHANGE_METHODS, PUBLIC, path_segment, with_access_verdict
 from ..functions.text import equals_folded, signed_integer_id
-from ..functions.tokens import token_check
+from ..functions.tokens import with_token_check
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def audit_tokens(requests: DataFrame, key: str) -> DataFrame:
     """The token guard's verdict for every request: 401, 403 or 200 with claims."""
-    t = distinct_requests(requests).select("seq", token_check("authorization", "ts", key).alias("t"))
+    r = distinct_requests(requests).select("seq", "ts", "authorization")
+    t = with_token_check(r, "authorization", "ts", key, "t")
     ok = F.col("t.code") == 200
     return t.select(
         "seq", F.col("t.code").cast("int").alias("code"),
@@ -35,18 +36,12 @@ def audit_tokens(requests: DataFrame, key: str) -> DataFrame:
 
 def classify_requests(requests: DataFrame, key: str) -> DataFrame:
     """Distinct requests with normalised path, route, guard, code and token fields."""
-    r = distinct_requests(requests)
-    v = access_verdict("method", "path", "authorization", "ts", key)
-    return r.select(
-        "seq", "ts", "method", "path",
-        normalized_path("path").alias("norm_path"),
-        v.alias("_v"),
-    ).select(
-        "seq", "ts", "method", "path", "norm_path",
-        F.col("_v.route").alias("route"), F.col("_v.guard").alias("guard"),
-        F.col("_v.code").cast("int").alias("code"),
-        F.col("_v.token.code").cast("int").alias("token_code"),
-        F.col("_v.token.id").alias("claim_id"), F.col("_v.token.role").alias("claim_role"),
+    r = distinct_requests(requests).select("seq", "ts", "method", "path", "authorization")
+    v = with_access_verdict(r, "method", "path", "authorization", "ts", key)
+    return v.select(
+        "seq", "ts", "method", "path", "norm_path", "route", "guard", "code",
+        F.col("tok.code").cast("int").alias("token_code"),
+        F.col("tok.id").alias("claim_id"), F.col("tok.role").alias("claim_role"),
     )
 
 
@@ -107,8 +102,8 @@ def foreign_task_access(classified: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def token_sessions(requests: DataFrame, key: str) -> DataFrame:
     """Per correctly signed token: holder, lifetime, uses and uses after expiry."""
-    r = distinct_requests(requests).select("seq", "ts", token_check("authorization", "ts", key).alias("t"))
-    signed = r.where(F.col("t.signed"))
+    r = distinct_requests(requests).select("seq", "ts", "authorization")
+    signed = with_token_check(r, "authorization", "ts", key, "t").where(F.col("t.signed"))
     return (signed.groupBy(F.col("t.token").alias("token"))
             .agg(F.first("t.id").alias("id"), F.first("t.role").alias("role"),
                  F.first("t.issued_at").alias("issued_at"), F.first("t.expires_at").alias("expires_at"),

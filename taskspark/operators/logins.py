@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import OPEN_TASK_STATUSES, equals_folded, folded, in_domain
 
-TOKEN_LIFETIME = F.expr("INTERVAL 2 HOURS")
+TOKEN_LIFETIME_HOURS = 2
 
 
 def _people_by_document(users: DataFrame, key) -> DataFrame:
@@ -37,7 +37,7 @@ def login_audit(attempts: DataFrame, users: DataFrame) -> DataFrame:
         F.when(ok, F.col("_u.name")).alias("name"),
         F.when(ok, F.col("_u.role")).alias("role"),
         F.when(ok, F.coalesce(equals_folded(F.col("_u.status"), "inactivo"), F.lit(False))).alias("inactive"),
-        F.when(ok, F.col("ts") + TOKEN_LIFETIME).alias("expires_at"),
+        F.when(ok, F.col("ts") + F.make_dt_interval(hours=F.lit(TOKEN_LIFETIME_HOURS))).alias("expires_at"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.routes import access_verdict
+from ..functions.routes import with_access_verdict
 from ..operators import creates, dashboard, logins, replay, user_changes
 from ..sources import schema, sinks
 from ..sources.tables import read_stream
@@ -42,8 +42,7 @@ def start_access_audit(spark: SparkSession, source: str, out: str, key: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append ``(seq, route, code)`` once per distinct seq to a Parquet audit table."""
     reqs = read_stream(spark, source, "requests", files_per_batch).dropDuplicates(["seq"])
-    v = access_verdict("method", "path", "authorization", "ts", key)
-    rows = reqs.select("seq", v["route"].alias("route"), v["code"].cast("int").alias("code"))
+    rows = with_access_verdict(reqs, "method", "path", "authorization", "ts", key).select("seq", "route", "code")
     w = (rows.writeStream.format("parquet").option("path", f"{out}/audit")
          .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append"))
     return _trigger(w, available_now).start()
@@ -63,9 +62,8 @@ def start_route_counts_hourly(spark: SparkSession, source: str, out: str, key: s
                               files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Hourly counts per route and verdict; late rows update the hour they belong to."""
     reqs = read_stream(spark, source, "requests", files_per_batch).dropDuplicates(["seq"])
-    v = access_verdict("method", "path", "authorization", "ts", key)
-    counted = (reqs.select(F.window("ts", "1 hour").start.alias("window_start"), v["route"].alias("route"),
-                           v["code"].cast("int").alias("code"))
+    v = with_access_verdict(reqs, "method", "path", "authorization", "ts", key)
+    counted = (v.select(F.window("ts", "1 hour").start.alias("window_start"), "route", "code")
                .groupBy("window_start", "route", "code").agg(F.count(F.lit(1)).alias("requests")))
     store = SnapshotStore(spark, f"{out}/counts")
 
