@@ -53,3 +53,17 @@ def status_bucket_counts(tasks: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "en progreso").alias("enProgreso"),
         F.count_if(F.col("status") == "completada").alias("completadas"),
     )
+
+
+# DuckDB statements of what the jobs above return, over views named after the tables;
+# lower(strip_accents(x)) stands in for the case- and accent-insensitive collation.
+
+DASHBOARD_SQL = """
+SELECT
+  (SELECT count(*) FROM users
+    WHERE lower(strip_accents(role)) = 'user' AND lower(strip_accents(status)) = 'activo') AS totalEstudiantes,
+  (SELECT count(*) FROM tasks) AS totalTareas,
+  (SELECT count(*) FROM tasks WHERE status = 'pendiente') AS pendientes,
+  (SELECT count(*) FROM tasks WHERE status = 'en progreso') AS enProgreso,
+  (SELECT count(*) FROM tasks WHERE status = 'completada') AS completadas
+"""

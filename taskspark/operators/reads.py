@@ -114,3 +114,34 @@ def unassigned_tasks(tasks: DataFrame, users: DataFrame) -> DataFrame:
     missing = owned.join(users.select(F.col("id").alias("_uid")), owned["userId"] == F.col("_uid"),
                          "left_anti").withColumn("why", F.lit("missing_owner"))
     return unowned.unionByName(missing)
+
+
+# DuckDB statements of what the jobs above return, over views named after the tables;
+# lower(strip_accents(x)) stands in for the case- and accent-insensitive collation.
+
+LIST_USERS_SQL = "SELECT id, name, email, document, role, status, createdAt FROM users"
+
+LIST_TASKS_SQL = "SELECT id, title, description, status, userId, createdAt FROM tasks"
+
+ACTIVE_STUDENTS_SQL = """
+SELECT id, name, email, document, role, status, createdAt FROM users
+WHERE lower(strip_accents(role)) = 'user' AND lower(strip_accents(status)) = 'activo'
+"""
+
+FILTER_PENDING_SQL = """
+SELECT id, title, description, status, userId, createdAt FROM tasks
+WHERE lower(strip_accents(status)) = 'pendiente'
+"""
+
+TASK_USERS_SQL = """
+SELECT t.id AS taskId, u.id, u.name, u.email
+FROM tasks t JOIN users u ON t.userId = u.id
+WHERE t.userId IS NOT NULL AND t.userId <> 0
+"""
+
+UNASSIGNED_TASKS_SQL = """
+SELECT t.id, t.title, t.description, t.status, t.userId, t.createdAt,
+  CASE WHEN t.userId IS NULL OR t.userId = 0 THEN 'unassigned' ELSE 'missing_owner' END AS why
+FROM tasks t
+WHERE t.userId IS NULL OR t.userId = 0 OR t.userId NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+"""

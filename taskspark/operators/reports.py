@@ -107,3 +107,20 @@ def late_commands(log: DataFrame, limit_s: float = 60.0, chunking: Chunking | No
     return (marked.withColumn("lag_s", lag.cast("double"))
             .where(F.col("lag_s") > F.lit(float(limit_s)))
             .select("seq", "ts", "mark", "lag_s"))
+
+
+# DuckDB statements of what the jobs above return, over views named after the tables;
+# lower(strip_accents(x)) stands in for the case- and accent-insensitive collation.
+
+TASK_COPY_GROUPS_SQL = """
+SELECT min(id) AS first_id, title, description, createdAt, count(*) AS copies,
+  count(DISTINCT userId) AS owners
+FROM tasks GROUP BY title, description, createdAt HAVING count(*) >= 2
+"""
+
+BUSIEST_TASKS_SQL = """
+WITH c AS (SELECT DISTINCT seq, ts, taskId FROM task_commands),
+g AS (SELECT taskId, count(*) AS commands, max(ts) AS last_ts FROM c GROUP BY taskId)
+SELECT CAST(row_number() OVER (ORDER BY commands DESC, taskId) AS INTEGER) AS rank, taskId, commands, last_ts
+FROM g ORDER BY commands DESC, taskId LIMIT 20
+"""

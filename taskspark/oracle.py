@@ -1,59 +1,13 @@
 """DuckDB statements that state what some jobs return, for comparison tests.
 
-Each statement runs over views named after the tables.  DuckDB has no
-case- and accent-insensitive collation built in, so ``lower(strip_accents(x))``
-stands in for it.
+Each statement lives beside the job it describes and runs over views named
+after the tables.
 """
 
-LIST_USERS_SQL = "SELECT id, name, email, document, role, status, createdAt FROM users"
-
-LIST_TASKS_SQL = "SELECT id, title, description, status, userId, createdAt FROM tasks"
-
-ACTIVE_STUDENTS_SQL = """
-SELECT id, name, email, document, role, status, createdAt FROM users
-WHERE lower(strip_accents(role)) = 'user' AND lower(strip_accents(status)) = 'activo'
-"""
-
-FILTER_PENDING_SQL = """
-SELECT id, title, description, status, userId, createdAt FROM tasks
-WHERE lower(strip_accents(status)) = 'pendiente'
-"""
-
-DASHBOARD_SQL = """
-SELECT
-  (SELECT count(*) FROM users
-    WHERE lower(strip_accents(role)) = 'user' AND lower(strip_accents(status)) = 'activo') AS totalEstudiantes,
-  (SELECT count(*) FROM tasks) AS totalTareas,
-  (SELECT count(*) FROM tasks WHERE status = 'pendiente') AS pendientes,
-  (SELECT count(*) FROM tasks WHERE status = 'en progreso') AS enProgreso,
-  (SELECT count(*) FROM tasks WHERE status = 'completada') AS completadas
-"""
-
-TASK_USERS_SQL = """
-SELECT t.id AS taskId, u.id, u.name, u.email
-FROM tasks t JOIN users u ON t.userId = u.id
-WHERE t.userId IS NOT NULL AND t.userId <> 0
-"""
-
-UNASSIGNED_TASKS_SQL = """
-SELECT t.id, t.title, t.description, t.status, t.userId, t.createdAt,
-  CASE WHEN t.userId IS NULL OR t.userId = 0 THEN 'unassigned' ELSE 'missing_owner' END AS why
-FROM tasks t
-WHERE t.userId IS NULL OR t.userId = 0 OR t.userId NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
-"""
-
-TASK_COPY_GROUPS_SQL = """
-SELECT min(id) AS first_id, title, description, createdAt, count(*) AS copies,
-  count(DISTINCT userId) AS owners
-FROM tasks GROUP BY title, description, createdAt HAVING count(*) >= 2
-"""
-
-BUSIEST_TASKS_SQL = """
-WITH c AS (SELECT DISTINCT seq, ts, taskId FROM task_commands),
-g AS (SELECT taskId, count(*) AS commands, max(ts) AS last_ts FROM c GROUP BY taskId)
-SELECT CAST(row_number() OVER (ORDER BY commands DESC, taskId) AS INTEGER) AS rank, taskId, commands, last_ts
-FROM g ORDER BY commands DESC, taskId LIMIT 20
-"""
+from .operators.dashboard import DASHBOARD_SQL
+from .operators.reads import (ACTIVE_STUDENTS_SQL, FILTER_PENDING_SQL, LIST_TASKS_SQL, LIST_USERS_SQL,
+                              TASK_USERS_SQL, UNASSIGNED_TASKS_SQL)
+from .operators.reports import BUSIEST_TASKS_SQL, TASK_COPY_GROUPS_SQL
 
 ORACLE_SQL = {
     "list_users": LIST_USERS_SQL,
