@@ -224,24 +224,24 @@ def replay_task_commands(spark: SparkSession, root: str, out: str | None = None)
     ensure_checkpoint_dir(spark)
     out = out or run_dir(spark, "replay_task_commands")
     sinks.write_table(replay.replay_task_commands(tasks, users, log), f"{out}/tasks")
-    sinks.write_table(replay.judge_commands(tasks, users, log).select(*replay.OUTCOME_COLUMNS), f"{out}/outcomes")
+    sinks.write_table(replay.decide_task_commands(tasks, users, log).select(*replay.OUTCOME_COLUMNS), f"{out}/outcomes")
     return spark.read.schema(schema.TASKS).parquet(f"{out}/tasks")
 
 
 def change_summary(spark: SparkSession, root: str) -> DataFrame:
     tasks, users, log = _tul(spark, root)
-    return replay.change_summary(replay.judge_commands(tasks, users, log))
+    return replay.change_summary(replay.decide_task_commands(tasks, users, log))
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     tasks, users, log = _tul(spark, root)
-    return replay.status_transitions(replay.judge_commands(tasks, users, log))
+    return replay.status_transitions(replay.decide_task_commands(tasks, users, log))
 
 
 def task_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every version of every task under the log, written as a history table."""
     tasks, users, log = _tul(spark, root)
-    hist = replay.task_history(tasks, replay.judge_commands(tasks, users, log))
+    hist = replay.task_history(tasks, replay.decide_task_commands(tasks, users, log))
     out = out or run_dir(spark, "task_history")
     sinks.write_table(hist, out)
     return spark.read.parquet(out)

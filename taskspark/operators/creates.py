@@ -73,7 +73,7 @@ PARSED_COLUMNS = ["seq", "ok", "title", "description", "has_list", "user_ids"]
 def bulk_create_tasks(parsed: DataFrame, tasks: DataFrame, users: DataFrame,
                       first_free_id: int | None = None,
                       chunking: Chunking | None = None) -> tuple[DataFrame, DataFrame]:
-    """Judge every parsed body and build the new task rows.
+    """Decide every parsed body and build the new task rows.
 
     Returns ``(outcomes, new_tasks)``: outcomes ``(seq, code, created,
     first_id)`` and new rows ``(seq, pos, id, title, description, status,

@@ -96,7 +96,7 @@ def replay_task_commands(tasks: DataFrame, users: DataFrame, log: DataFrame) ->
 
 # ---------------------------------------------------------- per-command state
 
-def judge_commands(tasks: DataFrame, users: DataFrame, log: DataFrame,
+def decide_task_commands(tasks: DataFrame, users: DataFrame, log: DataFrame,
                    chunking: Chunking | None = None) -> DataFrame:
     """Every distinct command with what the routes would see and do at its turn.
 
@@ -131,7 +131,7 @@ def judge_commands(tasks: DataFrame, users: DataFrame, log: DataFrame,
         "status_canonical": canonical("status", TASK_STATUSES),
         "status_ok": status_valid(),
     })
-    # The judged log fans out into several scans; cut its lineage once so
+    # The decided log fans out into several scans; cut its lineage once so
     # each branch reads the stored rows instead of recomputing the joins.
     ensure_checkpoint_dir(c.sparkSession)
     c = c.checkpoint()
@@ -195,20 +195,20 @@ def judge_commands(tasks: DataFrame, users: DataFrame, log: DataFrame,
 OUTCOME_COLUMNS = ["seq", "op", "taskId", "code", "affected"]
 
 
-def change_summary(judged: DataFrame) -> DataFrame:
+def change_summary(decided: DataFrame) -> DataFrame:
     """Commands and affected rows per operation (as logged) and status code."""
-    return judged.groupBy("op", "code").agg(F.count(F.lit(1)).alias("commands"),
+    return decided.groupBy("op", "code").agg(F.count(F.lit(1)).alias("commands"),
                                             F.sum("affected").cast("bigint").alias("affected"))
 
 
-def status_transitions(judged: DataFrame) -> DataFrame:
+def status_transitions(decided: DataFrame) -> DataFrame:
     """(from, to) status pairs of accepted status changes; NULL is a value of its own."""
-    moves = judged.where(F.col("accepted") & (F.col("op") == "set_status"))
+    moves = decided.where(F.col("accepted") & (F.col("op") == "set_status"))
     return (moves.groupBy(F.col("status_before").alias("from_status"), F.col("status_canonical").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
-def task_history(tasks: DataFrame, judged: DataFrame, chunking: Chunking | None = None) -> DataFrame:
+def task_history(tasks: DataFrame, decided: DataFrame, chunking: Chunking | None = None) -> DataFrame:
     """Every version of every task: the stored row, then one per changing command."""
     op = F.col("op")
     after_title = F.when(op == "update", F.col("title")).otherwise(F.col("title_before"))
@@ -216,7 +216,7 @@ def task_history(tasks: DataFrame, judged: DataFrame, chunking: Chunking | None
     after_status = F.when(op == "set_status", F.col("status_canonical")).otherwise(F.col("status_before"))
     after_owner = (F.when(op == "assign", F.col("userId"))
                    .when(op == "unassign", F.lit(None).cast("bigint")).otherwise(F.col("owner_before")))
-    j = judged.where("accepted").select(
+    j = decided.where("accepted").select(
         F.col("taskId").alias("id"), F.col("seq").alias("from_seq"),
         after_title.alias("title"), after_desc.alias("description"),
         after_status.alias("status"), after_owner.alias("userId"),

@@ -1,6 +1,6 @@
 """Bulk forms of the single task routes: each takes one kind of command.
 
-Each returns ``(new_tasks, outcomes)``.  Commands are judged against the
+Each returns ``(new_tasks, outcomes)``.  Commands are checked against the
 stored table; the last accepted command per task wins (``max`` of a struct
 led by ``seq``), so every step is an aggregation by task id and a join.
 """
