@@ -263,6 +263,17 @@ def stale_open_tasks(spark: SparkSession, root: str, days: int = 30) -> DataFram
     return reports.stale_open_tasks(replay.replay_task_commands(tasks, users, log), log, days)
 
 
+def ingest_task_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the task log: one row per seq, well-formed commands to a clean log, the rest quarantined."""
+    checked = task_changes.check_task_commands(_t(spark, root, "task_commands"))
+    out = out or run_dir(spark, "ingest_task_commands")
+    sinks.write_table(checked, f"{out}/checked")
+    back = spark.read.parquet(f"{out}/checked")
+    sinks.write_table(back.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
+    sinks.write_table(back.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    return back.select("seq", "reason")
+
+
 def _outcome_job(spark, name, new, outcomes, out):
     out = out or run_dir(spark, name)
     sinks.write_table(outcomes, f"{out}/outcomes")

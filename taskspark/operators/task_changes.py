@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import TASK_STATUSES, canonical
-from ..sources.schema import TASK_COLUMNS
+from ..sources.schema import DESCRIPTION_MAX_BYTES, TASK_COLUMNS, TITLE_MAX
 from .replay import distinct_commands, known_user_ids, status_valid, update_valid
 
 
@@ -94,3 +94,30 @@ def unassign_tasks(tasks: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFra
                    F.when(F.col("_hit"), F.lit(None).cast("bigint")).otherwise(tasks["userId"]).alias("userId"),
                    "createdAt")
     return new, outcomes
+
+
+def command_shape_reason():
+    """The first failed shape check of a task command, NULL when it is well formed.
+
+    Checks, in order: unknown op, non-positive task id, update title,
+    update description, status value, and the user id of assign/unassign.
+    Existence of tasks and users is not checked here.
+    """
+    op = F.col("op")
+    known = F.coalesce(op.isin("update", "set_status", "delete", "assign", "unassign"), F.lit(False))
+    bad_title = F.col("title").isNull() | (F.char_length("title") > TITLE_MAX)
+    bad_desc = F.octet_length("description") > DESCRIPTION_MAX_BYTES
+    bad_status = F.col("status").isNotNull() & canonical("status", TASK_STATUSES).isNull()
+    bad_user = (((op == "unassign") & F.col("userId").isNull())
+                | (op.isin("assign", "unassign") & (F.col("userId") <= 0)))
+    return (F.when(~known, F.lit("unknown_op"))
+            .when(~(F.col("taskId") > 0), F.lit("bad_task"))
+            .when((op == "update") & bad_title, F.lit("title"))
+            .when((op == "update") & F.coalesce(bad_desc, F.lit(False)), F.lit("description"))
+            .when((op == "set_status") & bad_status, F.lit("status"))
+            .when(F.coalesce(bad_user, F.lit(False)), F.lit("bad_user")))
+
+
+def check_task_commands(log: DataFrame) -> DataFrame:
+    """Every distinct command with ``reason`` (NULL for a well-formed one)."""
+    return distinct_commands(log).withColumn("reason", command_shape_reason())

@@ -96,3 +96,29 @@ def test_late_commands_brute_force(spark, odd):
         mark = r["ts"] if mark is None else max(mark, r["ts"])
     got = {r["seq"]: r["mark"] for r in rows(reports.late_commands(log, 60.0))}
     assert got == want
+
+
+def test_command_shape_reasons(spark, odd):
+    log = load_table(spark, odd, "task_commands")
+    from taskspark.operators import task_changes
+    got = {r["seq"]: r["reason"] for r in rows(task_changes.check_task_commands(log))}
+    want = {}
+    for r in rows(log):
+        op = r["op"]
+        if op not in ("update", "set_status", "delete", "assign", "unassign"):
+            reason = "unknown_op"
+        elif not (r["taskId"] is not None and r["taskId"] > 0):
+            reason = "bad_task"
+        elif op == "update" and (r["title"] is None or len(r["title"]) > 255):
+            reason = "title"
+        elif op == "update" and r["description"] is not None and len(r["description"].encode()) > 65535:
+            reason = "description"
+        elif op == "set_status" and r["status"] is not None and canon(r["status"], TASK_STATUSES) is None:
+            reason = "status"
+        elif (op == "unassign" and r["userId"] is None) or (
+                op in ("assign", "unassign") and r["userId"] is not None and r["userId"] <= 0):
+            reason = "bad_user"
+        else:
+            reason = None
+        want[r["seq"]] = reason
+    assert got == want
