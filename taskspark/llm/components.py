@@ -39,6 +39,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = small.union(lowest).distinct().checkpoint()
 
 
+def deal_out(rows: DataFrame, key: str, member: str, most: int) -> DataFrame:
+    """``rows`` with a ``bucket`` in which all rows of a ``key`` meet, at most about ``most`` in each.
+
+    A key with more rows is cut into chunks by a hash of ``member``, and each two
+    chunks meet in a bucket of their own; ``chunk`` is a row's own chunk, and
+    ``mixed`` marks the buckets of two different chunks.
+    """
+    crowded = (rows.groupBy(key).count().where(F.col("count") > most)
+               .select(key, F.ceil(F.col("count") / (most // 2)).alias("_chunks")))
+    own = F.coalesce(F.pmod(F.xxhash64(member), "_chunks"), F.lit(0))
+    others = F.sequence(F.lit(0).cast("long"), F.coalesce("_chunks", F.lit(1)) - 1)
+    dealt = (rows.join(crowded, key, "left")
+             .select(*rows.columns, own.alias("chunk"), F.explode(others).alias("_other")))
+    bucket = F.xxhash64(key, F.least("chunk", "_other"), F.greatest("chunk", "_other"))
+    return (dealt.withColumns({"bucket": bucket, "mixed": F.col("chunk") != F.col("_other")}).drop("_other")
+            .repartition("bucket").sortWithinPartitions("bucket"))
+
+
 def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest index reachable from each index, with the links a[i]-b[i] added to ``root``."""
     while True:

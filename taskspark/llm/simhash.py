@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskspark.llm.components import connected_components, merge_roots, whole_runs
+from taskspark.llm.components import connected_components, deal_out, merge_roots, whole_runs
 from taskspark.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -105,15 +105,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
                       for n, (i, mask) in enumerate(_meeting_masks(max_bits))])
     keyed = (prints.select("node", "fingerprint", F.explode(masks).alias("m"))
              .select("node", "fingerprint", "m.start", F.xxhash64("m.table", "m.bits").alias("meet")))
-    crowded = (keyed.groupBy("meet").count().where(F.col("count") > BUCKET_ROWS)
-               .select("meet", F.ceil(F.col("count") / (BUCKET_ROWS // 2)).alias("chunks")))
-    own = F.pmod(F.xxhash64("fingerprint"), "chunks")
-    bucket = F.when(F.col("chunks").isNull(), F.array("meet")).otherwise(F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1),
-        lambda other: F.xxhash64("meet", F.least(own, other), F.greatest(own, other))))
-    dealt = (keyed.join(crowded, "meet", "left")
-             .select(F.explode(bucket).alias("bucket"), "node", "fingerprint", "start")
-             .repartition("bucket").sortWithinPartitions("bucket"))
+    dealt = deal_out(keyed, "meet", "fingerprint", BUCKET_ROWS).select("bucket", "node", "fingerprint", "start")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "bucket"):
