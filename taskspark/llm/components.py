@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskspark.session import ensure_checkpoint_dir
+from taskspark.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,11 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node that can be reached.  Alternates large
     stars (larger neighbours move to the smallest one) and small stars until
     nothing changes, which takes a number of rounds in the logarithm of the
-    longest path.  Each round is checkpointed, so lost executors cost one round.
+    longest path.  Each round is stored, so lost executors cost one round.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = (links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
-             .where("node > low").distinct().checkpoint())
+    edges = stored(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
+                   .where("node > low").distinct(), "links")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64("node", "low"), 24))).first()
@@ -36,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("node").agg(F.min("low").alias("least"))
         small = (large.join(lowest, "node").where("low > least")
                  .select(F.col("low").alias("node"), F.col("least").alias("low")))
-        edges = small.union(lowest).distinct().checkpoint()
+        edges = stored(small.union(lowest.withColumnRenamed("least", "low")).distinct(), "links")
 
 
 def deal_out(rows: DataFrame, key: str, member: str, most: int) -> DataFrame:

@@ -264,3 +264,9 @@ def test_token_files_round_trip(spark, docs, texts):
     for (i, _), ids in zip(order, tokens.encode_texts((t for _, t in order), tokens.default_tokenizer(), token_files.END_ID)):
         assert (got[i].start, zlib.crc32(got[i].token_ids)) == (at, zlib.crc32(ids))
         at += len(ids) // 4
+
+
+def test_components_of_a_long_path(spark):
+    path = spark.range(1, 3000).selectExpr("id * 7919 % 3001 a", "(id + 1) * 7919 % 3001 b")
+    found = connected_components(path.union(spark.createDataFrame([(5000, 5001), (5001, 5000)], "a bigint, b bigint")))
+    assert found.count() == 3000 and set(r.component for r in found.select("component").distinct().collect()) == {1, 5000}
