@@ -48,7 +48,7 @@ def route_name(method: str, template: str) -> str:
 
 
 def _pattern(template: str) -> str:
-    return "^" + template.replace(":x", "[^/]+") + "$"
+    return "^" + template.replace(":x", "[^/]+") + r"\z"
 
 
 def normalized_path(path) -> Column:

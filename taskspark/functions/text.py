@@ -82,7 +82,7 @@ def description_fits(c) -> Column:
 def signed_integer_id(text) -> Column:
     """An id written as an optional minus sign and decimal digits, else NULL."""
     t = col(text)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def blank_or_null(c) -> Column:

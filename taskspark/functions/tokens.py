@@ -17,6 +17,7 @@ from .text import col
 
 BEARER_PREFIX = "Bearer "
 TOKEN_LIFETIME_SECONDS = 2 * 60 * 60
+MAX_EPOCH_SECONDS = 60_000_000_000  # 1 BC to the year 3871
 _BLOCK = 64  # SHA-256 block size in bytes
 
 
@@ -54,9 +55,16 @@ def bearer_token(header) -> Column:
 
 
 def epoch_seconds_to_utc(seconds: Column) -> Column:
-    """Seconds since the epoch as a UTC ``TIMESTAMP_NTZ``, whatever the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", (seconds * F.lit(1_000_000)).cast("bigint"), epoch)
+    """Seconds since the epoch as a UTC ``TIMESTAMP_NTZ``, whatever the session time zone.
+
+    NULL outside the years that a timestamp can hold, since anyone can send such a claim.
+    """
+    usable = F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, seconds)
+    return F.timestamp_add("MICROSECOND", (usable * F.lit(1_000_000)).cast("bigint"), _epoch())
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 TOKEN_FIELDS = ["code", "token", "signed", "id", "role", "name", "issued_at", "expires_at"]
@@ -96,7 +104,8 @@ def with_token_check(df: DataFrame, header: str, ts: str, key: str, into: str =
                                            & F.col("_bobj") & (F.col("_mac") == F.col("_p2")), F.lit(False)))
     d = d.withColumn("_expires", epoch_seconds_to_utc(F.col("_exp")))
     exp_ok = F.col("_exp_type").isNull() | (F.col("_exp").isNotNull() & ~F.col("_exp_type").isin("STRING", "BOOLEAN"))
-    live = F.col("_exp_type").isNull() | (col(ts) < F.col("_expires"))
+    live = F.col("_exp_type").isNull() | (
+        F.timestamp_diff("MICROSECOND", _epoch(), col(ts)) / F.lit(1_000_000) < F.col("_exp"))
     valid = F.col("_signed") & exp_ok & F.coalesce(live, F.lit(False))
     code = F.when(F.col("_tk").isNull(), F.lit(401)).when(valid, F.lit(200)).otherwise(F.lit(403))
     out = F.struct(

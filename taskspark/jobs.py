@@ -13,6 +13,7 @@ the key the sample access logs are signed with.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,14 @@ from .streaming import streams
 
 # Signing key of the sample access logs (a published, non-secret demo key).
 SAMPLE_TOKEN_KEY = "demo-signing-key-not-a-secret"
+FILES_PER_DAY = 16
 
 
 def token_key(spark: SparkSession) -> str:
-    return spark.conf.get("taskspark.token.key", None) or SAMPLE_TOKEN_KEY
+    key = spark.conf.get("taskspark.token.key", None)
+    if not key:
+        warnings.warn("taskspark.token.key is not set; tokens are checked with the public sample key", stacklevel=3)
+    return key or SAMPLE_TOKEN_KEY
 
 
 def _t(spark, root, name):
@@ -207,7 +212,8 @@ def ingest_access_log(spark: SparkSession, root: str, out: str | None = None) ->
     """Land the access log: distinct seqs, normalised path, route, verdict, caller; by day."""
     rows = access.access_log_rows(_t(spark, root, "requests"), token_key(spark))
     out = out or run_dir(spark, "ingest_access_log")
-    sinks.write_table(rows.withColumn("day", F.to_date("ts")), out, partition_by=["day"])
+    by_day = rows.withColumn("day", F.to_date("ts")).repartition("day", F.pmod("seq", F.lit(FILES_PER_DAY)))
+    sinks.write_table(by_day, out, partition_by=["day"])
     back = spark.read.parquet(out)
     return back.select("seq", "ts", "method", "path", "norm_path", "route", "code", "user_id")
 
@@ -501,9 +507,4 @@ def stream_task_creates(spark: SparkSession, root: str, out: str | None = None)
     tasks, users, _ = _tul(spark, root)
     out = out or run_dir(spark, "stream_task_creates")
     streams.run_to_end(streams.start_task_creates(spark, root, tasks, users, out))
-    done = streams.SnapshotStore(spark, f"{out}/created").committed()
-    made = spark.read.parquet(f"{out}/new").where(F.col("batch").isin(*done)) if done else None
-    if made is None:
-        return spark.createDataFrame([], "seq bigint, pos int, id bigint, title string, description string, "
-                                         "status string, userId bigint, createdAt timestamp_ntz")
-    return made.drop("batch")
+    return streams.created_tasks(spark, out, tasks)

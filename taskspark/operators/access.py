@@ -22,8 +22,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def audit_tokens(requests: DataFrame, key: str) -> DataFrame:
     """The token guard's verdict for every request: 401, 403 or 200 with claims."""
-    r = distinct_requests(requests).select("seq", "ts", "authorization")
-    t = with_token_check(r, "authorization", "ts", key, "t")
+    t = with_token_check(requests.select("seq", "ts", "authorization"), "authorization", "ts", key, "t")
     ok = F.col("t.code") == 200
     return t.select(
         "seq", F.col("t.code").cast("int").alias("code"),
@@ -31,7 +30,7 @@ def audit_tokens(requests: DataFrame, key: str) -> DataFrame:
         F.when(ok, F.col("t.role")).alias("role"),
         F.when(ok, F.col("t.name")).alias("name"),
         F.when(ok, F.col("t.expires_at")).alias("expires_at"),
-    )
+    ).distinct()  # repeats are removed after the check, so that no header is shuffled
 
 
 def classify_requests(requests: DataFrame, key: str) -> DataFrame:
@@ -47,13 +46,15 @@ def classify_requests(requests: DataFrame, key: str) -> DataFrame:
 
 def access_audit(requests: DataFrame, key: str) -> DataFrame:
     """Route and verdict (204, 404, 401, 403 or 200) for every distinct request."""
-    return classify_requests(requests, key).select("seq", "route", "code")
+    r = requests.select("seq", "ts", "method", "path", "authorization")
+    return with_access_verdict(r, "method", "path", "authorization", "ts", key).select("seq", "route", "code").distinct()
 
 
 def access_log_rows(requests: DataFrame, key: str) -> DataFrame:
     """The landed access log: request fields plus route, verdict and caller."""
     c = classify_requests(requests, key)
-    return c.select("seq", "ts", "method", "path", "norm_path", "route", "code",
+    path = F.when(F.col("norm_path") != "/", F.col("norm_path")).otherwise("")  # of the site root nothing is left
+    return c.select("seq", "ts", "method", "path", path.alias("norm_path"), "route", "code",
                     F.when(F.col("token_code") == 200, F.col("claim_id")).alias("user_id"))
 
 

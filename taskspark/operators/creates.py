@@ -40,14 +40,24 @@ def _element_id(e: Column) -> Column:
     text = F.try_variant_get(e, "$", "string")
     dec = F.try_variant_get(e, "$", "decimal(38,6)")
     return (F.when(k.isin(*_INTEGER_TYPES), F.try_variant_get(e, "$", "bigint"))
-            .when(k == "STRING", F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint")))
+            .when(k == "STRING", F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
             .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"),
                   F.when(dec == F.floor(dec), dec.try_cast("bigint"))))
 
 
 def parse_task_creates(creates: DataFrame) -> DataFrame:
-    """Typed fields of every body; ``ok`` is false for bodies that cannot be used."""
-    v = F.try_parse_json(F.col("body"))
+    """Typed fields of every body; ``ok`` is false for bodies that cannot be used.
+
+    The JSON parser ignores whatever follows the first value.  So the body is
+    parsed as the first element of a list whose second is a hash of the body: only
+    if the body is one whole value does the hash come second.  A repeated key
+    keeps its last value, for which the session's setting is turned on.
+    """
+    creates.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.sha2("body", 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == mark
+    v = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
     parsed = creates.select("seq", "ts", "body", v.alias("_v"))
     is_object = F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False))
     ids = _field(F.col("_v"), "userIds")

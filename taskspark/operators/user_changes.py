@@ -18,8 +18,7 @@ tentative decisions, one round computes, with set operations only:
 
 and then re-decides every command.  A decision depends only on earlier
 commands, so the rounds settle in at most (longest dependency chain + 1)
-rounds; each round's decisions are checkpointed to cut lineage, and the job
-fails loudly past ``max_rounds``.
+rounds; each round's decisions are stored to cut lineage.
 """
 
 from __future__ import annotations
@@ -29,16 +28,13 @@ from pyspark.sql import functions as F
 
 from ..functions.text import USER_ROLES, USER_STATUSES, canonical, folded, text_fits
 from ..plans.scan import LAST, SUM, Chunking, plan_chunks, prefix_scan
+from ..session import stored
 from ..sources.schema import DOCUMENT_MAX, EMAIL_MAX, NAME_MAX, USER_COLUMNS
 
 USER_OPS = ("create", "update", "deactivate", "set_status")
 FIELDS = ("name", "email", "document", "role", "status")
 
 
-class FixpointNotReached(RuntimeError):
-    pass
-
-
 def _fields_ok() -> Column:
     return (F.col("name").isNotNull() & F.col("email").isNotNull() & F.col("document").isNotNull()
             & text_fits("name", NAME_MAX) & text_fits("email", EMAIL_MAX) & text_fits("document", DOCUMENT_MAX))
@@ -90,7 +86,7 @@ def _round(cmds: DataFrame, decided: DataFrame, users: DataFrame, max_id: int,
     }, LAST, chunking)
     stored_or_created = F.col("_stored_keys")
     cur = F.coalesce(F.col("_prev_keys"), stored_or_created)
-    c = c.withColumns({"cur_email": cur["e"], "cur_document": cur["d"]}).checkpoint()
+    c = stored(c.withColumns({"cur_email": cur["e"], "cur_document": cur["d"]}), "people-round")
 
     verdicts = c
     for field, cur_col in (("email", "cur_email"), ("document", "cur_document")):
@@ -117,7 +113,7 @@ def _holders_before(c: DataFrame, users: DataFrame, field: str, cur_col: str, ch
     """
     op = F.col("op")
     key = "_k"
-    stored = (users.where(F.col(field).isNotNull()).groupBy(folded(field).alias(key))
+    holders = (users.where(F.col(field).isNotNull()).groupBy(folded(field).alias(key))
               .agg(F.count(F.lit(1)).alias("_n0")))
     acc = F.col("_acc") & op.isin("create", "update")
     changes = F.when(op == "create", F.lit(True)).otherwise(
@@ -132,45 +128,39 @@ def _holders_before(c: DataFrame, users: DataFrame, field: str, cur_col: str, ch
         folded(field).alias(key), (F.col("seq") * 2).alias("_o"), F.lit(0).cast("bigint").alias("_d"),
         F.col("seq").alias("_q"))
     ev = take.unionByName(leave).unionByName(asks)
-    wide = Chunking(chunking.low * 2, chunking.width * 2)
-    scanned = prefix_scan(ev, [key], "_o", {"_before": F.col("_d")}, SUM, wide)
-    answers = (scanned.where(F.col("_q").isNotNull()).join(stored, key, "left")
+    scanned = prefix_scan(ev, [key], "_o", {"_before": F.col("_d")}, SUM, chunking.scaled(2))
+    answers = (scanned.where(F.col("_q").isNotNull()).join(holders, key, "left")
                .select(F.col("_q").alias("seq"),
                        (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_before")).alias(f"_holders_{field}")))
     return answers
 
 
-def decide_user_commands(users: DataFrame, log: DataFrame, max_rounds: int = 50,
-                         chunking: Chunking | None = None) -> DataFrame:
+def decide_user_commands(users: DataFrame, log: DataFrame, chunking: Chunking | None = None) -> DataFrame:
     """Accept or reject every people command as if applied one at a time in seq order.
 
     Returns ``(seq, ts, op, id, name, email, document, role_new, status_new,
     op_known, static_ok, accepted, exists, target)``.
     """
-    spark = log.sparkSession
-    from ..session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
     cmds = _static(log.dropDuplicates(["seq"]))
     max_id = users.agg(F.max("id")).first()[0] or 0
-    stored = users.select(F.col("id").alias("_sid"), F.lit(True).alias("_stored"),
+    held = users.select(F.col("id").alias("_sid"), F.lit(True).alias("_stored"),
                           F.struct(F.col("email").alias("e"), F.col("document").alias("d")).alias("_stored_keys"))
-    base = cmds.join(stored, cmds["id"] == stored["_sid"], "left").drop("_sid")
+    base = cmds.join(held, cmds["id"] == held["_sid"], "left").drop("_sid")
     base = base.withColumn("_stored_keys", F.when(F.col("op") == "create", F.lit(None)).otherwise(F.col("_stored_keys")))
     base = base.withColumn("_stored", F.when(F.col("op") == "create", F.lit(None))
                            .otherwise(F.col("_stored")))
-    base = base.checkpoint()
+    base = stored(base, "people-commands")
     if chunking is None:
         chunking = plan_chunks(base, "seq")
-    decided = base.select("seq", F.col("static_ok").alias("accepted")).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _round(base, decided, users, max_id, chunking).checkpoint()
+    decided = base.select("seq", F.col("static_ok").alias("accepted"))
+    while True:  # each round settles at least the earliest unsettled command of every chain
+        nxt = stored(_round(base, decided, users, max_id, chunking), "people-decisions")
         changed = (nxt.select("seq", "accepted").join(decided.withColumnRenamed("accepted", "_was"), "seq")
                    .where(F.col("accepted") != F.col("_was")).limit(1).count())
         decided = nxt.select("seq", "accepted", "target", "exists")
         if changed == 0:
             return base.join(decided, "seq", "left").drop("_stored_keys", "_stored")
         decided = decided.select("seq", "accepted")
-    raise FixpointNotReached(f"people commands did not settle within {max_rounds} rounds")
 
 
 def user_outcomes(decided: DataFrame) -> DataFrame:

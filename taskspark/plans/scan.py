@@ -4,7 +4,7 @@ Logs are applied in ``seq`` order, and several jobs need, for every command,
 something about the commands before it on the same key.  A window
 partitioned by the key alone would put a hot key (one task takes a tenth of
 the task log) into a single task.  Instead the order column is cut into
-chunks of bounded width, so a window partition is ``(key, chunk)``:
+chunks of about equal size, so a window partition is ``(key, chunk)``:
 
 1. inside each ``(key, chunk)`` a running window gives the value over the
    earlier rows of the same chunk;
@@ -13,7 +13,7 @@ chunks of bounded width, so a window partition is ``(key, chunk)``:
    hot key) carries the value in from earlier chunks;
 4. an equi-join on ``(key, chunk)`` brings the carry back to the rows.
 
-Chunk bounds come from one small aggregate (min, max, count) and are fixed
+Chunk bounds come from one aggregate (approximate quantiles) and are fixed
 literals afterwards, so recomputing a lost partition gives the same chunks.
 """
 
@@ -28,32 +28,36 @@ from pyspark.sql import functions as F
 LAST, MAX, SUM = "last", "max", "sum"
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+MAX_CHUNKS = 1_000
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Cuts an integral order column into equal-width chunks."""
+    """Cuts an integral order column at fixed bounds."""
 
-    low: int
-    width: int
+    bounds: tuple[int, ...] = ()
 
     def chunk(self, order: Column) -> Column:
-        return F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("bigint")
+        if not self.bounds:
+            return F.lit(0).cast("bigint")
+        return F.size(F.filter(F.lit(list(self.bounds)), lambda b: b <= order)).cast("bigint")
+
+    def scaled(self, factor: int) -> Chunking:
+        """The same chunks for the order column times ``factor``."""
+        return Chunking(tuple(b * factor for b in self.bounds))
 
 
 def plan_chunks(df: DataFrame, order: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                 min_chunks: int | None = None) -> Chunking:
-    """Choose chunk bounds from the order column's range and the row count."""
+    """Choose bounds from approximate quantiles, so that bursts and stray values leave chunks even."""
     o = F.col(order).cast("bigint")
-    row = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.count(o).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None:
-        return Chunking(0, 1)
     if min_chunks is None:
         min_chunks = df.sparkSession.sparkContext.defaultParallelism
-    chunks = max(int(min_chunks), math.ceil(n / max(1, rows_per_chunk)), 1)
-    width = max(1, -(-(hi - lo + 1) // chunks))
-    return Chunking(int(lo), int(width))
+    n, marks = df.agg(F.count(o), F.percentile_approx(o, [i / MAX_CHUNKS for i in range(1, MAX_CHUNKS)], 10 * MAX_CHUNKS)).first()
+    if not n:
+        return Chunking()
+    chunks = min(MAX_CHUNKS, max(int(min_chunks), math.ceil(n / max(1, rows_per_chunk)), 1))
+    return Chunking(tuple(sorted({marks[i * MAX_CHUNKS // chunks - 1] for i in range(1, chunks)})))
 
 
 def _within(kind: str, v: Column, w) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins from runtime sizes and
 # splits skewed join partitions (one task takes a tenth of the command log);
@@ -60,3 +60,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, below the shared folder."""
     return f"{shared_dir(spark)}/taskspark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared folder and read back.
+
+    For loops: it cuts lineage like a checkpoint, but also tells the planner real
+    sizes, where estimates would multiply with every join of every round.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,12 +23,10 @@ def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table folder as a file stream.
 
-    ``source`` is a folder; files named ``<name>.parquet`` or ``<name>-*.parquet``
-    in it form the stream, oldest first.
+    ``source`` is a folder; files or folders of part files in it that are named
+    ``<name>.parquet`` or ``<name>-*.parquet`` form the stream, oldest first.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet")
-              .option("latestFirst", "false"))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{name}{{,-*}}.parquet")

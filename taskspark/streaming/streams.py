@@ -16,16 +16,24 @@ skipped as repeated deliveries.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.routes import with_access_verdict
 from ..operators import creates, dashboard, logins, replay, user_changes
+from ..plans.scan import SUM, prefix_scan
 from ..sources import schema, sinks
 from ..sources.tables import read_stream
 
 
+MARKER = "batch_id bigint, has_table boolean, hwm bigint"
+OUTCOMES = "seq bigint, code int, created int"
+CREATED = ("seq bigint, pos int, title string, description string, status string, userId bigint, "
+           "createdAt timestamp_ntz")
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -93,37 +101,31 @@ class SnapshotStore:
         self.spark, self.path = spark, path
         self.initial, self.initial_meta = initial, initial_meta or {}
 
-    def _commits(self) -> list[dict]:
+    def commits(self) -> DataFrame:
+        """Markers of the published batches; none if nothing was published yet."""
         try:
-            markers = self.spark.read.json(f"{self.path}/_commits/*")
-        except Exception:
-            return []
-        return [r.asDict() for r in markers.collect()]
+            return self.spark.read.schema(MARKER).json(f"{self.path}/_commits/*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], MARKER)
 
     def latest_before(self, batch_id: int):
-        done = [m for m in self._commits() if m["batch_id"] < batch_id]
-        if not done:
-            if self.initial is None:
-                return None
-            return _Snapshot(self.initial, dict(self.initial_meta))
-        m = max(done, key=lambda m: m["batch_id"])
-        data = None
-        if self.initial is not None or m.get("has_table", True):
-            data = self.spark.read.parquet(f"{self.path}/batch={m['batch_id']}")
-        return _Snapshot(data, m)
+        m = self.commits().where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+        if m is None:
+            return None if self.initial is None else _Snapshot(self.initial, dict(self.initial_meta))
+        data = self.spark.read.parquet(f"{self.path}/batch={m['batch_id']}") if m["has_table"] else None
+        return _Snapshot(data, m.asDict())
 
     def latest(self) -> DataFrame | None:
         snap = self.latest_before(1 << 62)
         return None if snap is None else snap.data
 
-    def committed(self) -> list[int]:
-        return sorted(m["batch_id"] for m in self._commits())
-
     def commit(self, batch_id: int, table: DataFrame | None, meta: dict) -> None:
         """Write the batch's table (if any), then publish it with a marker."""
         if table is not None:
             sinks.write_table(table, f"{self.path}/batch={batch_id}")
-        marker = self.spark.createDataFrame([{**meta, "batch_id": int(batch_id), "has_table": table is not None}])
+        marker = self.spark.createDataFrame([(int(batch_id), table is not None, meta.get("hwm"))], MARKER)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{batch_id}")
 
 
@@ -182,28 +184,46 @@ def start_user_commands(spark: SparkSession, source: str, users: DataFrame, out:
 
 def start_task_creates(spark: SparkSession, source: str, tasks: DataFrame, users: DataFrame, out: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Create tasks from bodies as they arrive; ids continue across batches."""
+    """Create tasks from bodies as they arrive, in any order; see ``created_tasks`` for the result."""
     bodies = read_stream(spark, source, "task_creates", files_per_batch)
-    start = (tasks.agg(F.max("id")).first()[0] or 0) + 1
     created = SnapshotStore(spark, f"{out}/created", initial=None)
-    outcomes = f"{out}/outcomes"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = created.latest_before(batch_id)
-        meta = prev.meta if prev is not None else {"next_id": start}
-        fresh = _fresh(batch, meta)
-        parsed = creates.parse_task_creates(fresh)
-        result, new_tasks = creates.bulk_create_tasks(parsed, tasks, users, first_free_id=int(meta["next_id"]))
-        sinks.write_table(result, f"{outcomes}/batch={batch_id}")
-        sinks.write_table(new_tasks, f"{out}/new/batch={batch_id}")
-        top = spark.read.parquet(f"{out}/new/batch={batch_id}").agg(F.max("id")).first()[0]
-        created.commit(batch_id, None, {"hwm": _hwm(batch, meta),
-                                        "next_id": int(meta["next_id"]) if top is None else int(top) + 1})
+        known = _published(created, f"{out}/outcomes", OUTCOMES, batch_id).select("seq")
+        fresh = batch.dropDuplicates(["seq"]).join(known, "seq", "left_anti")
+        result, new_tasks = creates.bulk_create_tasks(creates.parse_task_creates(fresh), tasks, users, first_free_id=0)
+        sinks.write_table(result.select("seq", "code", "created"), f"{out}/outcomes/batch={batch_id}")
+        sinks.write_table(new_tasks.drop("id"), f"{out}/new/batch={batch_id}")
+        created.commit(batch_id, None, {})
 
     w = bodies.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out}/_checkpoint")
     return _trigger(w, available_now).start()
 
 
+def _published(store: SnapshotStore, path: str, columns: str, before: int = 1 << 62) -> DataFrame:
+    """Rows that published batches up to ``before`` appended below ``path``."""
+    done = store.commits().where(F.col("batch_id") < before).select(F.col("batch_id").alias("batch"))
+    if done.isEmpty():
+        return store.spark.createDataFrame([], columns)
+    rows = store.spark.read.schema(columns + ", batch bigint").parquet(path)
+    return rows.join(done, "batch", "left_semi").drop("batch")
+
+
+def created_tasks(spark: SparkSession, out: str, tasks: DataFrame) -> DataFrame:
+    """Every task created so far, numbered after the stored ones in (seq, pos) order.
+
+    Ids are given here and not when a body arrives, because a late body may
+    belong between earlier ones; until the log is complete, rows are known by
+    (seq, pos).
+    """
+    made = _published(SnapshotStore(spark, f"{out}/created"), f"{out}/new", CREATED)
+    counted = prefix_scan(made.groupBy("seq").agg(F.count(F.lit(1)).alias("n")), [], "seq", {"before": F.col("n")}, SUM)
+    top = tasks.agg(F.max("id")).first()[0] or 0
+    return made.join(counted, "seq").select(
+        "seq", "pos", (F.lit(top) + F.col("before") + F.col("pos")).alias("id"), "title", "description", "status",
+        "userId", "createdAt")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its source."""
     _run(query)

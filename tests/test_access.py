@@ -112,3 +112,22 @@ def test_repeated_deliveries_count_once(spark, odd):
     out = access.access_audit(req, "demo-signing-key-not-a-secret")
     assert out.count() == req.select("seq").distinct().count()
     assert out.groupBy("seq").count().where(F.col("count") > 1).count() == 0
+
+
+def test_any_expiry_claim_gives_a_verdict(spark):
+    """Tokens made up for the test, signed and forged, with expiry claims of every kind."""
+    import base64
+    import hashlib
+    import hmac
+    import json
+    code = lambda b: base64.urlsafe_b64encode(b).rstrip(b"=").decode()
+    def token(exp, key):
+        head = code(b'{"alg":"HS256"}') + "." + code(json.dumps({"id": 1, "exp": exp}).encode())
+        return "Bearer " + head + "." + code(hmac.new(key, head.encode(), hashlib.sha256).digest())
+    claims = [(1e13, 200), (10**18, 200), (1e300, 200), (-1e13, 403), (1738540800.5, 200), (1738540799.5, 403), ("soon", 403), (None, None)]
+    data = [(2 * i + forged, token(c, b"other" if forged else b"k")) for i, (c, _) in enumerate(claims) for forged in (0, 1)]
+    df = spark.createDataFrame(data, "seq bigint, authorization string").selectExpr(
+        "seq", "timestamp_ntz'2025-02-03 00:00:00' ts", "authorization")
+    got = {r["seq"]: r["code"] for r in access.audit_tokens(df, "k").collect()}
+    for i, (_, want) in enumerate(claims):
+        assert got[2 * i + 1] == 403 and got[2 * i] in ((want,) if want else (200, 403))

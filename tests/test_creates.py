@@ -2,6 +2,7 @@
 
 import json
 
+from taskspark.operators.creates import parse_task_creates
 from taskspark.operators import creates
 from taskspark.sources.schema import TASK_CREATES
 from taskspark.sources.tables import load_table
@@ -73,3 +74,14 @@ def test_bulk_create_matches_model(spark, data_dir):
     assert got_out == want_out
     got_made = sorted((r["seq"], r["pos"], r["id"], r["title"], r["description"], r["userId"]) for r in rows(made))
     assert got_made == sorted(want_made)
+
+
+def test_only_whole_json_objects_count(spark):
+    """Bodies made up for the test, read in a session without special settings."""
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    bodies = ['{"title":"a"}', '{"title":"a"} junk', '{"title":"a"}}', '{"title":"a"},{"title":"b"}', '{"title":"a","title":"b"}',
+              '{"title":"a","userIds":["12\\n"]}', ' {"title":"a","userIds":["12"]} ', '["a"]', '', '{"title":"a"', '{"title":"a"}, 1']
+    df = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "seq bigint, ts timestamp_ntz, body string")
+    got = {r["seq"]: r for r in parse_task_creates(df).collect()}
+    assert [got[i]["ok"] for i in range(len(bodies))] == [True, False, False, False, True, True, True] + [False] * 4
+    assert (got[4]["title"], got[5]["user_ids"], got[6]["user_ids"]) == ("b", [None], [12])

@@ -29,13 +29,13 @@ def test_replay_matches_model(spark, request, which):
     # a small chunk width forces many chunks, so the carry between chunks is exercised
     lo = min(r["seq"] for r in c_rows)
     hi = max(r["seq"] for r in c_rows)
-    decided = replay.decide_task_commands(tasks, users, log, Chunking(lo, max(1, (hi - lo) // 37)))
+    decided = replay.decide_task_commands(tasks, users, log, Chunking(tuple(range(lo, hi, max(1, (hi - lo) // 37)))))
     jr = {r["seq"]: (r["code"], r["affected"]) for r in rows(decided)}
     assert jr == outcomes
 
     trans = {(r["from_status"], r["to_status"]): r["transitions"] for r in rows(replay.status_transitions(decided))}
     assert trans == transitions
 
-    hist = rows(replay.task_history(tasks, decided, Chunking(lo, max(1, (hi - lo) // 11))))
+    hist = rows(replay.task_history(tasks, decided, Chunking(tuple(range(lo, hi, max(1, (hi - lo) // 11))))))
     key = lambda h: (h["id"], h["version"])
     assert sorted(hist, key=key) == sorted(history, key=key)

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from taskspark.plans.scan import LAST, MAX, SUM, Chunking, prefix_scan
+from taskspark.plans.scan import LAST, MAX, SUM, Chunking, plan_chunks, prefix_scan
 
 rows_st = st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-50, 50))),
                    min_size=1, max_size=40)
@@ -17,7 +17,7 @@ def test_scans_match_loop(spark, data, width):
     df = spark.createDataFrame(recs, "seq bigint, k int, v int")
     for kind in (LAST, MAX, SUM):
         got = {r["seq"]: r["out"] for r in prefix_scan(df, ["k"], "seq", {"out": F.col("v")}, kind,
-                                                          Chunking(0, width)).collect()}
+                                                          Chunking(tuple(range(width, 120, width)))).collect()}
         for seq, k, _ in recs:
             earlier = [v for s, kk, v in recs if kk == k and s < seq and v is not None]
             if kind == LAST:
@@ -27,3 +27,10 @@ def test_scans_match_loop(spark, data, width):
             else:
                 want = sum(earlier)
             assert got[seq] == want, (kind, seq)
+
+
+def test_stray_value_leaves_chunks_even(spark):
+    df = spark.range(10_000).selectExpr("if(id = 0, 4000000000000000, id) seq")
+    chunks = plan_chunks(df, "seq", min_chunks=8)
+    sizes = [r["count"] for r in df.groupBy(chunks.chunk(F.col("seq"))).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2_000

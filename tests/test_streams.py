@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from taskspark.operators import access, replay
+from taskspark.operators import access, creates, replay
 from taskspark.sources.tables import load_table
 from taskspark.streaming import streams
 
@@ -69,3 +69,32 @@ def test_access_stream_counts_each_seq_once(spark, odd):
     want = rows(access.access_audit(req, key))
     key_ = lambda r: r["seq"]
     assert sorted(got, key=key_) == sorted(want, key=key_)
+
+
+def test_creates_stream_takes_late_bodies(spark, sf001):
+    """The newer half of the log arrives first, and a part is delivered twice."""
+    tasks, users, log = (load_table(spark, sf001, n) for n in ("tasks", "users", "task_creates"))
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    parts = _split(log, f"{work}/prep", "task_creates", 3)
+    src, out = f"{work}/src", f"{work}/out"
+    os.makedirs(src)
+    for i, p in enumerate([parts[2], parts[0], parts[2], parts[1]]):
+        _land(spark, p, src, "task_creates", i)
+        streams.run_to_end(streams.start_task_creates(spark, src, tasks, users, out))
+    got = sorted(rows(streams.created_tasks(spark, out, tasks)), key=lambda r: (r["seq"], r["pos"]))
+    _, new = creates.bulk_create_tasks(creates.parse_task_creates(log), tasks, users)
+    want = sorted(rows(new), key=lambda r: (r["seq"], r["pos"]))
+    assert [{**r, "id": 0} for r in got] == [{**r, "id": 0} for r in want]
+    ids = [r["id"] for r in got]
+    assert ids == sorted(set(ids)) and ids[0] > tasks.agg(F.max("id")).first()[0]
+
+
+def test_streams_read_table_folders_and_empty_logs(spark, sf001):
+    tasks, users, log = (load_table(spark, sf001, n) for n in ("tasks", "users", "task_commands"))
+    for name, part in (("folder", log), ("empty", log.limit(0))):
+        src = tempfile.mkdtemp(prefix="stream-test-")
+        part.repartition(3).write.parquet(f"{src}/task_commands.parquet")
+        streams.run_to_end(streams.start_task_commands(spark, src, tasks, users, f"{src}/out"))
+        got = rows(streams.SnapshotStore(spark, f"{src}/out/tasks", initial=tasks).latest())
+        want = rows(replay.replay_task_commands(tasks, users, part))
+        assert sorted(got, key=lambda r: r["id"]) == sorted(want, key=lambda r: r["id"]), name

@@ -30,3 +30,15 @@ def test_user_commands_match_model(spark, request, which, ops):
     hist = rows(user_changes.user_history(users, decided))
     key = lambda h: (h["id"], h["version"])
     assert sorted(hist, key=key) == sorted(history, key=key)
+
+
+def test_long_conflict_chain_settles(spark):
+    """Each create wants the e-mail of the one before and the document of the one after."""
+    users = spark.createDataFrame([], "id bigint, name string, email string, document string, role string, "
+                                       "status string, createdAt timestamp_ntz")
+    log = [(i, None, "create", None, "n", f"e{i // 2}", f"d{(i + 1) // 2}", "user", None) for i in range(1, 13)]
+    log = spark.createDataFrame(log, "seq bigint, ts timestamp_ntz, op string, id bigint, name string, email string, "
+                                     "document string, role string, status string")
+    final, outcomes, _ = apply_users([], rows(log))
+    decided = user_changes.decide_user_commands(users, log)
+    assert {r["seq"]: r["code"] for r in rows(user_changes.user_outcomes(decided))} == {s: c for s, (c, _) in outcomes.items()}
