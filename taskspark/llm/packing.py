@@ -22,7 +22,7 @@ from taskspark.llm.tokens import default_tokenizer, encode_texts
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-TOKENS_PER_ROUND = 8_000_000
+TOKENS_PER_ROUND = 4_000_000
 ROWS_OUT = 2_000
 
 PIECES = ("doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, "

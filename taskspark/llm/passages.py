@@ -27,7 +27,7 @@ from pyspark.sql.types import StructField, StructType
 
 WINDOW_WORDS = 13
 PERIOD, COVER = 7, (1, 2, 4)
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 RANGES = 1_000
 
 SENT = "bucket bigint, block bigint, hashes binary"

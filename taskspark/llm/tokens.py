@@ -20,8 +20,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 WIDE_SPACE = r"[\s\v\x{85}\p{Z}] | [\s\v\x{85}\p{Z}]"
 WORD_CUT = re.compile(r"(?<!\s) (?!\s)")
-CACHED_WORDS = 250_000
-TEXT_PER_ROUND = 4_000_000
+CACHED_WORDS = 200_000
+TEXT_PER_ROUND = 2_000_000
 
 
 def default_tokenizer() -> str:
