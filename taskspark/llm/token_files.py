@@ -27,7 +27,7 @@ from taskspark.llm.tokens import default_tokenizer, encode_texts
 
 END_ID = 2
 FILE_BYTES = 24_000_000
-SEGMENT_IDS = 1_000_000
+SEGMENT_IDS = 250_000
 BLOCK_IDS = 1024
 
 # How many ids of how many bits a word holds, by selector; the last one marks an escaped id.
