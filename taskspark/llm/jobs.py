@@ -77,9 +77,8 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Write the ids of all documents to token files and list what the files hold."""
     path = run_dir(spark, "tokens")
     token_files.write_token_files(_table(spark, root, "documents"), path)
-    return token_files.read_token_files(spark, path).select(
-        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.crc32("token_ids").alias("ids_crc32"))
+    return token_files.read_token_files(spark, path, (
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

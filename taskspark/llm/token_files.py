@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskspark.llm.tokens import default_tokenizer, encode_texts
@@ -156,11 +156,12 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = END_ID, tokenize
      .write.option("lineSep", "\n").text(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, token_ids) of each document in the files below ``path``.
+def read_token_files(spark: SparkSession, path: str, columns: tuple[str | Column, ...] = ("token_ids",)) -> DataFrame:
+    """(doc_id, start, *columns) of each document in the files below ``path``.
 
     ``start`` counts the ids of all documents before it, ``token_ids`` holds its
-    own as little-endian unsigned 32-bit integers.
+    own as little-endian unsigned 32-bit integers.  ``columns`` are computed from
+    them before a shuffle, which then need not move the ids of the whole corpus.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
 
@@ -185,5 +186,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     begins = files.mapInArrow(totals, "path string, ids bigint").select(
         "path", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("begin"))
-    return (files.mapInArrow(decode, "path string, doc_id bigint, at bigint, token_ids binary").join(begins, "path")
-            .select("doc_id", (F.col("begin") + F.col("at")).alias("start"), "token_ids"))
+    docs = files.mapInArrow(decode, "path string, doc_id bigint, at bigint, token_ids binary").select(
+        "path", "at", "doc_id", *columns)
+    return docs.join(begins, "path").select(
+        "doc_id", (F.col("begin") + F.col("at")).alias("start"), *docs.columns[3:])
