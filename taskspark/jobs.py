@@ -162,6 +162,10 @@ def login_then_my_tasks(spark: SparkSession, root: str) -> DataFrame:
     return logins.login_then_my_tasks(_login_audit(spark, root), _t(spark, root, "tasks"))
 
 
+def login_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return logins.login_retention_weekly(_login_audit(spark, root))
+
+
 # ------------------------------------------------------------- access log
 
 def _classified(spark, root):

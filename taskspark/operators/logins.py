@@ -8,7 +8,7 @@ then meet that table in one equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import OPEN_TASK_STATUSES, equals_folded, folded, in_domain
@@ -87,3 +87,19 @@ def login_then_my_tasks(audit: DataFrame, tasks: DataFrame) -> DataFrame:
     return (ok.join(counts, "id", "left")
             .select("seq", "id", F.coalesce("total_tasks", F.lit(0)).alias("total_tasks"),
                     F.coalesce("open_tasks", F.lit(0)).alias("open_tasks")))
+
+
+def login_retention_weekly(audit: DataFrame) -> DataFrame:
+    """People of each cohort (the week of their first login) who log in so many weeks later.
+
+    Weeks start on Monday.  Logins fold to one row per person and week before any
+    window, so a person with a large share of the log is no heavier than others.
+    """
+    weeks = (audit.where(F.col("code") == 200)
+             .select("id", F.trunc(F.to_date("ts"), "week").alias("week")).distinct())
+    first = F.min("week").over(Window.partitionBy("id"))
+    counts = (weeks.withColumn("cohort", first)
+              .groupBy("cohort", (F.date_diff("week", "cohort") / 7).cast("int").alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("people")))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("people"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("people") / size)
