@@ -117,12 +117,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     """
     spark = docs.sparkSession
     found, keep = docs, docs.columns if keep is None else keep
+    carried = [*keep, *[c for c in ["text"] if c not in keep]]  # each block searches the texts again
     blocks = 0
     for items in _item_blocks(benchmark):
         windows = _windows(items, window_words)
         counts = _word_counts(docs, frozenset(w for window in windows for w in window.split())) if windows else Counter()
         found = _mark(found, spark.sparkContext.broadcast((_prefix_index(windows, counts), windows)),
-                      keep, earlier=blocks > 0)
+                      carried, earlier=blocks > 0)
         blocks += 1
     if not blocks:
         found = _mark(docs, spark.sparkContext.broadcast(({}, {})), keep, earlier=False)

@@ -123,6 +123,8 @@ def test_benchmark_passages(spark, docs, empty, texts, monkeypatch):
             row = got[i * 7 % 1009]
             assert {k for h in row.hits for k in range(h.start, h.end)} == hit
             assert (row["items"], row.n_words, row.score) == (sorted(ids), len(w), "x")
+    only_ids = by_id(contamination.find_benchmark_passages(docs, items, keep=["doc_id"]))  # still in several blocks
+    assert {i: tuple(r) for i, r in only_ids.items()} == {i: (i, r.n_words, r.hits, r["items"]) for i, r in got.items()}
     assert contamination.find_benchmark_passages(empty, items).count() == 0
     assert contamination.find_benchmark_passages(docs, items.limit(0)).where("size(hits) > 0").count() == 0
 
