@@ -82,8 +82,8 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Write all pages to WARC files, repeated payloads once, and list the records."""
+    """Write all pages to WARC files, repeated payloads once, and list the records as they are stored."""
     path = run_dir(spark, "warc")
     warc.write_warc(_table(spark, root, "pages").selectExpr("page_id record_id", "url", "html payload"), path)
-    return warc.read_warc(spark, path, payload=False).select(
+    return warc.read_warc(spark, path, payload=False, measure=True).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")

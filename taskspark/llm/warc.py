@@ -7,6 +7,8 @@ and digest of the payload.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import io
 import json
 from collections.abc import Iterator
@@ -92,8 +94,8 @@ def _headers(stream: io.BufferedReader) -> dict[str, str]:
 class WarcReader(DataSourceReader):
     """Reads records header first; a payload is only read if its record is wanted."""
 
-    def __init__(self, path: str, payload: bool, headers: dict[str, list[str]]):
-        self.path, self.payload = path, payload
+    def __init__(self, path: str, payload: bool, measure: bool, headers: dict[str, list[str]]):
+        self.path, self.payload, self.measure = path, payload, measure
         self.wanted = {name.lower(): set(values) for name, values in headers.items()}
 
     def partitions(self) -> list[InputPartition]:
@@ -111,20 +113,25 @@ class WarcReader(DataSourceReader):
                     began = stream.tell()
                     size = int(_headers(stream)["content-length"])
                     left -= stream.tell() - began
-                    payload = stream.read(left) if self.payload else None
+                    digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
+                    payload = stream.read(left) if self.payload or self.measure else None
+                    left = left if payload is None else 0
+                    if self.measure and head["warc-type"] != "revisit":
+                        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
                     number = lambda name: int(x) if (x := head.get(name, "").strip("<>").removeprefix(ID_SCHEME)) else None
                     yield (number("warc-record-id"), head["warc-type"], head.get("warc-target-uri"), number("warc-refers-to"),
-                           head.get("warc-payload-digest", "").removeprefix("sha1:"), size, payload)
-                    left = 0 if self.payload else left
+                           digest, size, payload if self.payload else None)
                 stream.seek(left + len(RECORD_END), io.SEEK_CUR)
 
 
 class WarcDataSource(DataSource):
     """``spark.read.format("warc").load(folder)``.
 
-    Option ``payload`` (true or false) tells whether payloads are read at all,
-    option ``headers`` which records are: a JSON object of the values allowed
-    for each WARC header.
+    Option ``payload`` (true or false) tells whether payloads are returned,
+    option ``measure`` whether their sizes and digests are taken from their
+    bytes, option ``headers`` which records are read: a JSON object of the
+    values allowed for each WARC header.  Without the first two, payloads are
+    passed over unread.
     """
 
     @classmethod
@@ -136,11 +143,12 @@ class WarcDataSource(DataSource):
 
     def reader(self, schema) -> WarcReader:
         return WarcReader(self.options["path"], self.options.get("payload", "true").lower() == "true",
+                          self.options.get("measure", "false").lower() == "true",
                           json.loads(self.options.get("headers", "{}")))
 
 
 def read_warc(spark: SparkSession, path: str, payload: bool = True,
-              headers: dict[str, list[str]] | None = None) -> DataFrame:
+              headers: dict[str, list[str]] | None = None, measure: bool = False) -> DataFrame:
     """Records of the WARC files in the folder ``path``; see FIELDS.
 
     ``headers`` names the values to keep of WARC headers, such as
@@ -148,7 +156,11 @@ def read_warc(spark: SparkSession, path: str, payload: bool = True,
     predicates are given here rather than taken from ``where``, because Spark
     4.1 goes on using the filters of a DataFrame's first query in its later ones.
     Without ``payload`` that column is null.  A revisit has an empty payload.
+
+    ``payload_bytes`` and ``payload_digest`` are what the headers say.  With
+    ``measure`` they are taken from the bytes stored, so that damage shows; only
+    those of revisits, which store none, still come from the headers.
     """
     spark.dataSource.register(WarcDataSource)
     return (spark.read.format("warc").option("payload", str(payload).lower())
-            .option("headers", json.dumps(headers or {})).load(path))
+            .option("measure", str(measure).lower()).option("headers", json.dumps(headers or {})).load(path))

@@ -5,12 +5,13 @@ import hashlib
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taskspark.llm import (contamination, packing, passages, shards, simhash, token_files, tokens, toxicity,
+from taskspark.llm import (contamination, jobs, packing, passages, shards, simhash, token_files, tokens, toxicity,
                            url_rules, vectors, warc)
 from taskspark.llm.components import connected_components
 from taskspark.session import run_dir
@@ -234,6 +235,23 @@ def test_warc_round_trip(spark):
     assert sorted((r.record_id or 0) for r in revisits.collect()) == [0, 2, 3, 4]
 
 
+def test_archived_pages_tell_what_is_stored(spark, tmp_path, monkeypatch):
+    pages = [(1, "http://a", "sound"), (2, "http://b", "spoilt"), (3, "http://c", "twice"), (4, "http://d", "twice")]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    write = warc.write_warc
+
+    def write_and_damage(rows, path):  # the damage is made up for the test
+        write(rows, path)
+        for file in Path(path.removeprefix("file:")).glob("part-*"):
+            file.write_bytes(file.read_bytes().replace(b"spoilt", b"sp\0ilt"))
+
+    monkeypatch.setattr(warc, "write_warc", write_and_damage)
+    got = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type) for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
+    stored = {1: b"sound", 2: b"sp\0ilt", 3: b"twice", 4: b"twice"}
+    assert got == {i: (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "revisit" if i == 3 else "response")
+                   for i, data in stored.items()}
+
+
 def test_shards_fit_their_limit(docs, empty):
     rows = shards.assign_shards(docs, 2_000).collect()
     assert len(rows) == docs.count()
