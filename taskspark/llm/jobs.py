@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskspark.llm import contamination, packing, passages, shards, simhash, token_files, toxicity, url_rules, vectors, warc
+from taskspark.llm import (clusters, contamination, merkle, packing, passages, shards, simhash, suffixes, token_files,
+                           toxicity, url_rules, vectors, warc)
 from taskspark.session import run_dir
 
 TOXIC_SCORE = 0.7
@@ -87,3 +88,31 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.write_warc(_table(spark, root, "pages").selectExpr("page_id record_id", "url", "html payload"), path)
     return warc.read_warc(spark, path, payload=False, measure=True).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of each document, checked against a copy whose even half lost its line breaks.
+
+    Which documents count as even is decided by the CRC-32 of their ids.
+    """
+    docs = _table(spark, root, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = merkle.record_digest(*fields, F.replace("text", F.lit("\n"), F.lit("")))
+    even = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    leaf = merkle.record_digest(*fields, F.col("text"))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(even, damaged).otherwise(leaf).alias("copy"))
+    found = merkle.merkle_manifest(rows, "doc_id", keep=("doc_id", "copy"))
+    found = found.withColumn("folded_root", merkle.fold(F.col("copy"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of each document occur elsewhere in strings of 200, and a digest of those that stay."""
+    found = suffixes.remove_repeated_bytes(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of each embedding after ten rounds, with distances and a digest of its centroid."""
+    return clusters.cluster_vectors(_table(spark, root, "embeddings"))
