@@ -37,7 +37,7 @@ SAMPLE_BYTES = 2_000_000
 
 KEYS = "bucket bigint, block bigint, keys binary"
 FLAGS = "block bigint, step int, bucket bigint, flags binary"
-ELSEWHERE, OTHER_TEXT = 1, 2
+ELSEWHERE, OTHER_TEXT, SPEAKER = 1, 2, 4
 HALF, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
@@ -159,14 +159,21 @@ def _received(replies: pa.Table, step: int, bucket: np.ndarray) -> np.ndarray:
 
 
 def _compare(sent: pa.Table, step: int) -> pa.Table:
-    """For each block, which of its keys another block sent too, and which anchors have other text around them."""
+    """Flags for the keys of each block.
+
+    They tell whether another block sent the key too, whether its anchor has other text
+    around it somewhere, and whether this block is the first of those that sent it.
+    """
+    sent = sent.sort_by("block")
     parts = [np.frombuffer(x.as_py(), np.uint64).reshape(-1, 3) for x in sent["keys"]]
     keys, place, count = distinct_keys(np.concatenate(parts))
     flags = np.where(count > 1, ELSEWHERE, 0)
     if step == 0:
         _, anchor, texts = np.unique(keys[:, 0], return_inverse=True, return_counts=True)
         flags |= np.where(texts[anchor] > 1, OTHER_TEXT, 0)
-    back = np.split(flags[place].astype(np.uint8), np.cumsum([len(x) for x in parts])[:-1])
+    flags = flags[place]
+    flags[np.unique(place, return_index=True)[1]] |= SPEAKER
+    back = np.split(flags.astype(np.uint8), np.cumsum([len(x) for x in parts])[:-1])
     return pa.table({"block": sent["block"], "step": pa.array(np.full(len(parts), step, np.int32)), "bucket": sent["bucket"],
                      "flags": pa.array([x.tobytes() for x in back], pa.binary())})
 
@@ -227,8 +234,9 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = WINDOW_BYTES, kee
 
     def settled(block, replies):
         flags = _received(replies, 0, _share(block.runs[:, 0], blocks))
-        repeated, open_runs = (flags & ELSEWHERE > 0) | (block.run_count > 1), flags & OTHER_TEXT > 0
-        start, keys = block.windows(open_runs)
+        repeated = (flags & ELSEWHERE > 0) | (block.run_count > 1)
+        # Of the blocks that hold the same text around an anchor, one shows it to the others.
+        start, keys = block.windows((flags & OTHER_TEXT > 0) & (~repeated | (flags & SPEAKER > 0)))
         return repeated, start, *distinct_keys(keys)
 
     def suffixes(key, table, replies):
@@ -238,7 +246,7 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = WINDOW_BYTES, kee
     def remove(key, table, replies):
         block = Block(table, window_bytes)
         repeated, start, keys, place, count = settled(block, replies)
-        again = (_received(replies, 1, _bucket(keys, splitters, parts)) > 0) | (count > 1)
+        again = (_received(replies, 1, _bucket(keys, splitters, parts)) & ELSEWHERE > 0) | (count > 1)
         found = np.append(block.starts[repeated[block.run_place][block.run]], start[again[place]])
         gone = _spread(found, found + window_bytes, len(block.text))
         begin = block.end - block.size
