@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 WINDOW_BYTES = 200
 ANCHOR_SHARE = 0.65
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 2_000_000
 SPLITTERS = 1_000
 SAMPLE_BYTES = 2_000_000
 
@@ -189,7 +189,7 @@ def _splitters(sample: pa.Table, window: int, parts: int) -> np.ndarray:
     anchors, at, texts = np.unique(block.runs[:, 0], return_inverse=True, return_counts=True)
     likely = texts[at] > 1
     _, keys = block.windows(likely if likely.any() else np.ones(len(at), bool))
-    keys = keys[multikey_order(keys)]
+    keys, _, _ = distinct_keys(keys)
     return keys[np.arange(1, parts) * len(keys) // parts] if len(keys) else keys
 
 
