@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .operators import (access, creates, dashboard, integrity, logins, reads, replay, reports, task_changes,
                         user_changes)
-from .session import ensure_checkpoint_dir, run_dir
+from .session import run_dir
 from .sources import schema, sinks
 from .sources.tables import load_table
 from .streaming import streams
@@ -231,7 +231,6 @@ def _tul(spark, root):
 def replay_task_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the whole task log; write the new snapshot and every command's outcome."""
     tasks, users, log = _tul(spark, root)
-    ensure_checkpoint_dir(spark)
     out = out or run_dir(spark, "replay_task_commands")
     sinks.write_table(replay.replay_task_commands(tasks, users, log), f"{out}/tasks")
     sinks.write_table(replay.decide_task_commands(tasks, users, log).select(*replay.OUTCOME_COLUMNS), f"{out}/outcomes")
@@ -251,7 +250,7 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
 def task_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every version of every task under the log, written as a history table."""
     tasks, users, log = _tul(spark, root)
-    hist = replay.task_history(tasks, replay.decide_task_commands(tasks, users, log))
+    hist = replay.task_history(tasks, log, replay.decide_task_commands(tasks, users, log))
     out = out or run_dir(spark, "task_history")
     sinks.write_table(hist, out)
     return spark.read.parquet(out)

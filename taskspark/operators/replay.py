@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import TASK_STATUSES, canonical, description_fits, text_fits
 from ..plans.scan import LAST, SUM, Chunking, plan_chunks, prefix_scan
-from ..session import ensure_checkpoint_dir
+from ..session import stored
 from ..sources.schema import TASK_COLUMNS, TITLE_MAX
 
 TASK_OPS = ("update", "set_status", "delete", "assign", "unassign")
@@ -43,8 +43,27 @@ def status_valid() -> Column:
     return F.col("status").isNull() | canonical("status", TASK_STATUSES).isNotNull()
 
 
+def _born(table: DataFrame) -> Column:
+    return F.col("born") if "born" in table.columns else F.lit(None).cast("bigint")
+
+
+def _exists_at(born: str) -> Column:
+    """Whether a row is there for command ``seq``: stored, or created earlier."""
+    return F.col(born).isNull() | (F.col(born) < F.col("seq"))
+
+
 def known_user_ids(users: DataFrame) -> DataFrame:
-    return users.select(F.col("id").alias("_known_uid")).where(F.col("_known_uid").isNotNull()).distinct()
+    """``(_known_uid, _user, _user_born)`` of each person; the last is NULL for stored ones."""
+    return users.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("_known_uid"), F.lit(True).alias("_user"), _born(users).alias("_user_born")).distinct()
+
+
+def _on_existing_tasks(log: DataFrame, tasks: DataFrame) -> DataFrame:
+    """``log`` without commands that name a task before another command creates it."""
+    if "born" not in tasks.columns:
+        return log
+    born = tasks.where(F.col("born").isNotNull()).select(F.col("id").alias("taskId"), "born")
+    return log.join(born, "taskId", "left").where(_exists_at("born")).drop("born")
 
 
 # ---------------------------------------------------------------- final state
@@ -53,13 +72,15 @@ def replay_task_commands(tasks: DataFrame, users: DataFrame, log: DataFrame) ->
     """The task table after the whole log, applied in seq order.
 
     Repeated deliveries need no dedupe here: every aggregate is a max or min,
-    which copies of a row do not change.
+    which copies of a row do not change.  ``tasks`` and ``users`` may have a
+    column ``born``, as in ``decide_task_commands``.
     """
     op = F.col("op")
     upd = F.when((op == "update") & update_valid(),
                  F.struct(F.col("seq"), F.col("title"), F.col("description")))
     st = F.when((op == "set_status") & status_valid(),
                 F.struct(F.col("seq"), canonical("status", TASK_STATUSES).alias("status")))
+    log = _on_existing_tasks(log, tasks)
     per_task = (log.where(op.isin("update", "set_status", "delete"))
                 .groupBy("taskId")
                 .agg(F.max(upd).alias("_upd"), F.max(st).alias("_st"),
@@ -68,7 +89,7 @@ def replay_task_commands(tasks: DataFrame, users: DataFrame, log: DataFrame) ->
     assigns = (log.where((op == "assign") & F.col("userId").isNotNull())
                .groupBy("taskId", "userId").agg(F.max("seq").alias("seq")))
     known = known_user_ids(users)
-    assigns = assigns.join(known, assigns["userId"] == known["_known_uid"], "left_semi")
+    assigns = assigns.join(known, (assigns["userId"] == known["_known_uid"]) & _exists_at("_user_born"), "left_semi")
     last_assign = assigns.groupBy("taskId").agg(F.max(F.struct("seq", "userId")).alias("_asg"))
 
     unassigns = (log.where((op == "unassign") & F.col("userId").isNotNull())
@@ -96,100 +117,81 @@ def replay_task_commands(tasks: DataFrame, users: DataFrame, log: DataFrame) ->
 
 # ---------------------------------------------------------- per-command state
 
+def _digest(column: str) -> Column:
+    """Stands in for a text that is only compared."""
+    return F.unhex(F.sha2(column, 256)).alias(column)
+
+
 def decide_task_commands(tasks: DataFrame, users: DataFrame, log: DataFrame,
-                   chunking: Chunking | None = None) -> DataFrame:
+                         chunking: Chunking | None = None) -> DataFrame:
     """Every distinct command with what the routes would see and do at its turn.
 
-    Adds: ``exists`` (the task is current), value checks, the state just
-    before the command (``title_before`` .. ``owner_before``), whether it was
-    accepted, ``code`` and ``affected``.
+    Returns ``(seq, ts, taskId, op, code, accepted, affected)``, the status and the
+    owner before and after the command, whether it changes title and description,
+    and ``text_seq``: the command that the texts before it come from, NULL for
+    the stored ones.  Texts themselves are not carried along.
+
+    ``tasks`` and ``users`` may have a column ``born``: the command that created
+    the row, which does not exist for earlier ones.
     """
     op = F.col("op")
-    cmds = distinct_commands(log)
-    stored = tasks.select(F.col("id").alias("taskId"), F.lit(True).alias("_stored"),
-                          F.col("title").alias("_t_title"), F.col("description").alias("_t_description"),
-                          F.col("status").alias("_t_status"), F.col("userId").alias("_t_owner"))
-    c = cmds.join(stored, "taskId", "left")
-    deletes = (c.where((op == "delete") & F.col("_stored")).groupBy("taskId")
-               .agg(F.min("seq").alias("_del_seq")))
-    c = c.join(deletes, "taskId", "left")
-
-    known = known_user_ids(users)
+    cmds = distinct_commands(log.select(
+        "seq", "ts", "taskId", "op", "userId", canonical("status", TASK_STATUSES).alias("_status"),
+        F.when((op == "set_status") & status_valid(), F.lit(True)).alias("_status_ok"),
+        F.when((op == "update") & update_valid(), F.struct("seq", _digest("title"), _digest("description"))).alias("_text")))
+    held = tasks.select(
+        F.col("id").alias("taskId"), F.lit(True).alias("_stored"), _born(tasks).alias("_task_born"),
+        F.col("status").alias("_t_status"), F.col("userId").alias("_t_owner"),
+        F.struct(F.lit(None).cast("bigint").alias("seq"), _digest("title"), _digest("description")).alias("_t_text"))
+    c = cmds.join(held, "taskId", "left")
+
+    # Commands without an assignee are spread over keys that no person has.
     is_assign = F.coalesce((op == "assign") & F.col("userId").isNotNull(), F.lit(False))
-    asg = c.where(is_assign)
-    asg = asg.join(known, asg["userId"] == known["_known_uid"], "left").withColumn(
-        "_user_known", F.col("_known_uid").isNotNull()).drop("_known_uid")
-    rest = c.where(~is_assign).withColumn("_user_known", F.lit(False))
-    c = asg.unionByName(rest)
-
-    exists = F.coalesce(F.col("_stored"), F.lit(False)) & (F.col("_del_seq").isNull()
-                                                           | (F.col("seq") <= F.col("_del_seq")))
-    c = c.withColumns({
-        "op_known": F.coalesce(op.isin(*TASK_OPS), F.lit(False)),
-        "exists": exists,
-        "update_ok": update_valid(),
-        "status_canonical": canonical("status", TASK_STATUSES),
-        "status_ok": status_valid(),
-    })
-    # The decided log fans out into several scans; cut its lineage once so
-    # each branch reads the stored rows instead of recomputing the joins.
-    ensure_checkpoint_dir(c.sparkSession)
-    c = c.checkpoint()
+    known = known_user_ids(users).withColumn("_spread", F.lit(0).cast("bigint"))
+    c = c.withColumns({"_spread": F.when(is_assign, F.lit(0)).otherwise(1 + F.pmod("seq", F.lit(4096))).cast("bigint"),
+                       "_known_uid": F.coalesce("userId", F.lit(0))})
+    c = c.join(known, ["_known_uid", "_spread"], "left")
+    user_ok = is_assign & F.coalesce(F.col("_user"), F.lit(False)) & _exists_at("_user_born")
+    alive = F.coalesce(F.col("_stored"), F.lit(False)) & _exists_at("_task_born")
+    c = c.withColumns({"_user_ok": user_ok, "_alive": alive}).drop("_known_uid", "_spread", "_user", "_user_born", "_task_born", "_stored")
     if chunking is None:
-        chunking = plan_chunks(c, "seq")
-
-    on_task = F.col("exists")
+        chunking = plan_chunks(log, "seq")
     c = prefix_scan(c, ["taskId"], "seq", {
-        "_last_asg": F.when(on_task & (op == "assign") & F.col("_user_known"), F.struct("seq", "userId")),
-        "_last_upd": F.when(on_task & (op == "update") & F.col("update_ok"), F.struct("title", "description")),
-        "_last_st": F.when(on_task & (op == "set_status") & F.col("status_ok"),
-                           F.struct(F.col("status_canonical").alias("status"))),
+        "_last_asg": F.when(F.col("_alive") & F.col("_user_ok"), F.struct("seq", "userId")),
+        "_last_text": F.when(F.col("_alive"), F.col("_text")),
+        "_last_st": F.when(F.col("_alive") & F.col("_status_ok"), F.struct(F.col("_status").alias("status"))),
+        "_deleted": F.when(F.col("_alive") & (op == "delete"), F.lit(True)),
     }, LAST, chunking)
-    c = c.withColumn("_base", F.when(F.col("_last_asg").isNotNull(), F.col("_last_asg.userId"))
-                     .otherwise(F.col("_t_owner"))).checkpoint()
-
-    is_unassign = F.coalesce(on_task & (op == "unassign") & F.col("userId").isNotNull(), F.lit(False))
-    un_rows = c.where(is_unassign)
-    others = c.where(~is_unassign)
-    un_rows = prefix_scan(un_rows, ["taskId", "userId"], "seq", {"_prev_un": F.col("seq")}, LAST, chunking)
-    hit = ((F.col("_base") == F.col("userId"))
-           & (F.col("_prev_un").isNull() | (F.col("_last_asg").isNotNull()
-                                            & (F.col("_prev_un") < F.col("_last_asg.seq")))))
-    un_rows = un_rows.withColumn("unassign_hit", F.coalesce(hit, F.lit(False))).drop("_prev_un")
-    c = un_rows.unionByName(others.withColumn("unassign_hit", F.lit(False)))
-
-    accepted_assign = on_task & (op == "assign") & F.col("_user_known")
-    c = prefix_scan(c, ["taskId"], "seq", {
-        "_owner_event": F.when(accepted_assign, F.struct(F.col("userId").alias("owner")))
-        .when(F.col("unassign_hit"), F.struct(F.lit(None).cast("bigint").alias("owner"))),
-    }, LAST, chunking)
-
-    code = (F.when(~F.col("op_known"), F.lit(400))
-            .when(op.isin("update", "set_status", "delete") & ~on_task, F.lit(404))
-            .when(op.isin("assign", "unassign") & ~on_task, F.lit(200))
-            .when((op == "update") & ~F.col("update_ok"), F.lit(500))
-            .when((op == "set_status") & ~F.col("status_ok"), F.lit(500))
-            .when((op == "assign") & F.col("userId").isNull(), F.lit(200))
-            .when((op == "assign") & ~F.col("_user_known"), F.lit(500))
-            .otherwise(F.lit(200)))
-    accepted = (on_task & (((op == "update") & F.col("update_ok"))
-                           | ((op == "set_status") & F.col("status_ok"))
-                           | (op == "delete") | accepted_assign | F.col("unassign_hit")))
+    exists = F.col("_alive") & F.col("_deleted").isNull()
+    text = F.coalesce("_last_text", "_t_text")
+    c = stored(c.select(
+        "seq", "ts", "taskId", "op", "userId", "_status", "_status_ok", "_user_ok", exists.alias("exists"),
+        F.col("_text").isNotNull().alias("_text_ok"), text["seq"].alias("text_seq"),
+        *[(F.col("_text").isNotNull() & ~F.col("_text")[t].eqNullSafe(text[t])).alias(f"{t}_changed") for t in ("title", "description")],
+        F.when(F.col("_last_st").isNotNull(), F.col("_last_st.status")).otherwise(F.col("_t_status")).alias("status_before"),
+        F.coalesce("_last_asg.seq", F.lit(-1)).alias("_since"),
+        F.when(F.col("_last_asg").isNotNull(), F.col("_last_asg.userId")).otherwise(F.col("_t_owner")).alias("_base")),
+        "task-commands")
+
+    # Between two assigns the first unassign that names the owner clears it.
+    clears = (c.where(F.col("exists") & (op == "unassign") & (F.col("userId") == F.col("_base")))
+              .groupBy("taskId", "_since").agg(F.min("seq").alias("_clear")))
+    c = c.join(clears, ["taskId", "_since"], "left")
+    owner = F.when(F.col("_clear") < F.col("seq"), F.lit(None)).otherwise(F.col("_base"))
+    status_ok, hit = F.coalesce("_status_ok", F.lit(False)), F.coalesce(F.col("_clear") == F.col("seq"), F.lit(False))
+    on_task = F.col("exists")
+    accepted = F.coalesce(on_task & (F.col("_text_ok") | status_ok | (op == "delete") | F.col("_user_ok") | hit), F.lit(False))
+    code = (F.when(~F.coalesce(op.isin(*TASK_OPS), F.lit(False)), F.lit(400))
+            .when(~on_task, F.when(op.isin("assign", "unassign"), F.lit(200)).otherwise(F.lit(404)))
+            .when(accepted | (op == "unassign") | ((op == "assign") & F.col("userId").isNull()), F.lit(200))
+            .otherwise(F.lit(500)))
     return c.select(
-        "seq", "ts", "taskId", "op", "title", "description", "status", "userId",
-        "exists", "update_ok", "status_ok", "status_canonical",
-        F.when(F.col("_last_upd").isNotNull(), F.col("_last_upd.title")).otherwise(F.col("_t_title"))
-        .alias("title_before"),
-        F.when(F.col("_last_upd").isNotNull(), F.col("_last_upd.description"))
-        .otherwise(F.col("_t_description")).alias("description_before"),
-        F.when(F.col("_last_st").isNotNull(), F.col("_last_st.status")).otherwise(F.col("_t_status"))
-        .alias("status_before"),
-        F.when(F.col("_owner_event").isNotNull(), F.col("_owner_event.owner")).otherwise(F.col("_t_owner"))
-        .alias("owner_before"),
-        F.coalesce(accepted, F.lit(False)).alias("accepted"),
-        code.cast("int").alias("code"),
-        F.when(F.coalesce(accepted, F.lit(False)), F.lit(1)).otherwise(F.lit(0)).alias("affected"),
-    )
+        "seq", "ts", "taskId", "op", code.cast("int").alias("code"), accepted.alias("accepted"),
+        accepted.cast("int").alias("affected"), "text_seq",
+        *[(accepted & F.col(t)).alias(t) for t in ("title_changed", "description_changed")],
+        "status_before", F.when(accepted & status_ok, F.col("_status")).otherwise(F.col("status_before")).alias("status_after"),
+        owner.alias("owner_before"), F.when(accepted & F.col("_user_ok"), F.col("userId")).when(hit, F.lit(None))
+        .otherwise(owner).alias("owner_after"))
 
 
 OUTCOME_COLUMNS = ["seq", "op", "taskId", "code", "affected"]
@@ -204,40 +206,43 @@ def change_summary(decided: DataFrame) -> DataFrame:
 def status_transitions(decided: DataFrame) -> DataFrame:
     """(from, to) status pairs of accepted status changes; NULL is a value of its own."""
     moves = decided.where(F.col("accepted") & (F.col("op") == "set_status"))
-    return (moves.groupBy(F.col("status_before").alias("from_status"), F.col("status_canonical").alias("to_status"))
+    return (moves.groupBy(F.col("status_before").alias("from_status"), F.col("status_after").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
-def task_history(tasks: DataFrame, decided: DataFrame, chunking: Chunking | None = None) -> DataFrame:
-    """Every version of every task: the stored row, then one per changing command."""
-    op = F.col("op")
-    after_title = F.when(op == "update", F.col("title")).otherwise(F.col("title_before"))
-    after_desc = F.when(op == "update", F.col("description")).otherwise(F.col("description_before"))
-    after_status = F.when(op == "set_status", F.col("status_canonical")).otherwise(F.col("status_before"))
-    after_owner = (F.when(op == "assign", F.col("userId"))
-                   .when(op == "unassign", F.lit(None).cast("bigint")).otherwise(F.col("owner_before")))
-    j = decided.where("accepted").select(
+def task_history(tasks: DataFrame, log: DataFrame, decided: DataFrame, chunking: Chunking | None = None) -> DataFrame:
+    """Every version of every task: the stored row, then one per changing command of ``log``.
+
+    ``decided`` tells what each command did.  Texts are looked up last, by the
+    command that set them.
+    """
+    deleted = F.col("op") == "delete"
+    changed = (deleted | F.col("title_changed") | F.col("description_changed")
+               | ~F.col("status_after").eqNullSafe(F.col("status_before")) | ~F.col("owner_after").eqNullSafe(F.col("owner_before")))
+    versions = decided.where(F.col("accepted") & changed).select(
         F.col("taskId").alias("id"), F.col("seq").alias("from_seq"),
-        after_title.alias("title"), after_desc.alias("description"),
-        after_status.alias("status"), after_owner.alias("userId"),
-        (op == "delete").alias("deleted"),
-        "title_before", "description_before", "status_before", "owner_before")
-    changed = (F.col("deleted") | ~F.col("title").eqNullSafe(F.col("title_before"))
-               | ~F.col("description").eqNullSafe(F.col("description_before"))
-               | ~F.col("status").eqNullSafe(F.col("status_before"))
-               | ~F.col("userId").eqNullSafe(F.col("owner_before")))
-    versions = j.where(changed).drop("title_before", "description_before", "status_before", "owner_before")
+        F.when(F.col("op") == "update", F.col("seq")).otherwise(F.col("text_seq")).alias("text_seq"),
+        F.col("status_after").alias("status"), F.col("owner_after").alias("userId"), deleted.alias("deleted"))
     if chunking is None:
         chunking = plan_chunks(versions, "from_seq")
     versions = prefix_scan(versions, ["id"], "from_seq", {"_n": F.lit(1)}, SUM, chunking)
     versions = versions.withColumn("version", (F.col("_n") + 1).cast("int")).drop("_n")
-    v0 = tasks.select("id", F.lit(0).alias("version"), F.lit(None).cast("bigint").alias("from_seq"),
-                      "title", "description", "status", "userId", F.lit(False).alias("deleted"))
-    allv = v0.unionByName(versions.select(*v0.columns))
-    nxt = allv.select(F.col("id").alias("_nid"), (F.col("version") - 1).alias("_pv"),
-                      F.col("from_seq").alias("to_seq"))
-    out = allv.join(nxt, (allv["id"] == nxt["_nid"]) & (allv["version"] == nxt["_pv"]), "left")
-    return out.select("id", "version", "from_seq", "to_seq", "title", "description", "status", "userId", "deleted")
+    none = F.lit(None).cast("bigint")
+    v0 = tasks.select("id", none.alias("from_seq"), none.alias("text_seq"), "status", "userId", F.lit(False).alias("deleted"),
+                      F.lit(0).alias("version"))
+    allv = v0.unionByName(versions)
+    nxt = allv.where("version > 0").select("id", (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq"))
+    return with_texts(allv.join(nxt, ["id", "version"], "left"), tasks, log).select(
+        "id", "version", "from_seq", "to_seq", "title", "description", "status", "userId", "deleted")
+
+
+def with_texts(rows: DataFrame, tasks: DataFrame, log: DataFrame) -> DataFrame:
+    """Add title and description: those that command ``text_seq`` set, or the stored ones of task ``id`` where it is NULL."""
+    sent = distinct_commands(log.where(F.col("op") == "update").select(
+        F.col("seq").alias("text_seq"), "title", "description").withColumnRenamed("text_seq", "seq")).withColumnRenamed("seq", "text_seq")
+    from_log = rows.where(F.col("text_seq").isNotNull()).join(sent, "text_seq")
+    from_table = rows.where(F.col("text_seq").isNull()).join(tasks.select("id", "title", "description"), "id")
+    return from_log.unionByName(from_table)
 
 
 # ----------------------------------------------------------------- day by day

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 LAST, MAX, SUM = "last", "max", "sum"
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
-MAX_CHUNKS = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,11 @@ class Chunking:
     def chunk(self, order: Column) -> Column:
         if not self.bounds:
             return F.lit(0).cast("bigint")
-        return F.size(F.filter(F.lit(list(self.bounds)), lambda b: b <= order)).cast("bigint")
+        steps = [1 << i for i in reversed(range(len(self.bounds).bit_length()))]
+        bounds = F.lit(list(self.bounds))
+        # How many bounds are not above the value, by binary search.
+        return F.aggregate(F.lit(steps), F.lit(0), lambda n, step: F.when(
+            F.get(bounds, n + step - 1) <= order, n + step).otherwise(n)).cast("bigint")
 
     def scaled(self, factor: int) -> Chunking:
         """The same chunks for the order column times ``factor``."""
@@ -53,11 +56,9 @@ def plan_chunks(df: DataFrame, order: str, rows_per_chunk: int = DEFAULT_ROWS_PE
     o = F.col(order).cast("bigint")
     if min_chunks is None:
         min_chunks = df.sparkSession.sparkContext.defaultParallelism
-    n, marks = df.agg(F.count(o), F.percentile_approx(o, [i / MAX_CHUNKS for i in range(1, MAX_CHUNKS)], 10 * MAX_CHUNKS)).first()
-    if not n:
-        return Chunking()
-    chunks = min(MAX_CHUNKS, max(int(min_chunks), math.ceil(n / max(1, rows_per_chunk)), 1))
-    return Chunking(tuple(sorted({marks[i * MAX_CHUNKS // chunks - 1] for i in range(1, chunks)})))
+    chunks = max(int(min_chunks), math.ceil(df.agg(F.count(o)).first()[0] / max(1, rows_per_chunk)), 1)
+    marks = df.agg(F.percentile_approx(o, [i / chunks for i in range(1, chunks)], 20 * chunks)).first()[0] if chunks > 1 else None
+    return Chunking(tuple(sorted(set(marks or ()))))
 
 
 def _within(kind: str, v: Column, w) -> Column:

@@ -36,6 +36,6 @@ def test_replay_matches_model(spark, request, which):
     trans = {(r["from_status"], r["to_status"]): r["transitions"] for r in rows(replay.status_transitions(decided))}
     assert trans == transitions
 
-    hist = rows(replay.task_history(tasks, decided, Chunking(tuple(range(lo, hi, max(1, (hi - lo) // 11))))))
+    hist = rows(replay.task_history(tasks, log, decided, Chunking(tuple(range(lo, hi, max(1, (hi - lo) // 11))))))
     key = lambda h: (h["id"], h["version"])
     assert sorted(hist, key=key) == sorted(history, key=key)
