@@ -18,9 +18,9 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (access, creates, dashboard, integrity, logins, reads, replay, reports, task_changes,
+from .operators import (access, api_log, creates, dashboard, integrity, logins, reads, replay, reports, task_changes,
                         user_changes)
-from .session import run_dir
+from .session import run_dir, stored
 from .sources import schema, sinks
 from .sources.tables import load_table
 from .streaming import streams
@@ -354,6 +354,55 @@ def bulk_create_tasks(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/outcomes")
 
 
+# ------------------------------------------------------- captured requests
+
+def _parsed_calls(spark, root):
+    return stored(api_log.parse_calls(_t(spark, root, "api_calls"), token_key(spark)), "api-calls")
+
+
+def _api_replay(spark, root):
+    parsed = _parsed_calls(spark, root)
+    return parsed, api_log.replay_api_log(_t(spark, root, "users"), _t(spark, root, "tasks"), api_log.api_log_commands(parsed))
+
+
+def api_log_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed commands of captured requests; usable ones go to a clean log, the rest to a quarantine."""
+    found = api_log.api_log_commands(_parsed_calls(spark, root))
+    out = out or run_dir(spark, "api_log_commands")
+    sinks.write_table(found.where("error is null").drop("error"), f"{out}/clean")
+    sinks.write_table(found.where("error is not null"), f"{out}/quarantine")
+    return found
+
+
+def replay_api_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild people and tasks from captured requests; writes both tables and returns the tasks."""
+    _, ran = _api_replay(spark, root)
+    out = out or run_dir(spark, "replay_api_log")
+    sinks.write_table(ran.final_users(), f"{out}/users")
+    sinks.write_table(ran.final_tasks(), f"{out}/tasks")
+    return spark.read.schema(schema.TASKS).parquet(f"{out}/tasks")
+
+
+def api_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The status code the back end would give each captured request at its moment."""
+    return api_log.api_responses(*_api_replay(spark, root))
+
+
+def task_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Every task value that a captured request changed, before and after, with its sender."""
+    return api_log.task_audit_trail(*_api_replay(spark, root))
+
+
+def handout_progress(spark: SparkSession, root: str) -> DataFrame:
+    """State of each assignment handed out to listed people, at the end of the captured log."""
+    return api_log.handout_progress(_api_replay(spark, root)[1])
+
+
+def create_request_authorization(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the request behind each create body passed the admin guard, NULL if it was not logged."""
+    return api_log.create_request_authorization(_t(spark, root, "task_creates"), _parsed_calls(spark, root))
+
+
 # ---------------------------------------------------------------- reports
 
 def user_task_breakdown(spark: SparkSession, root: str) -> DataFrame:

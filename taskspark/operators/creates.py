@@ -10,69 +10,29 @@ counts of accepted commands, computed with the chunked scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.scan import SUM, Chunking, plan_chunks, prefix_scan
 from ..sources.schema import TITLE_MAX
-from .replay import known_user_ids
+from .replay import exists_at, known_user_ids
+from ..functions import bodies
 from ..functions.text import description_fits, text_fits
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def _string_field(v: Column, name: str) -> Column:
-    f = _field(v, name)
-    return F.when(_kind(f) == "STRING", F.try_variant_get(f, "$", "string"))
-
-
-def _element_id(e: Column) -> Column:
-    """A whole number, or a string of decimal digits, as a BIGINT; anything else NULL."""
-    k = _kind(e)
-    text = F.try_variant_get(e, "$", "string")
-    dec = F.try_variant_get(e, "$", "decimal(38,6)")
-    return (F.when(k.isin(*_INTEGER_TYPES), F.try_variant_get(e, "$", "bigint"))
-            .when(k == "STRING", F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
-            .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"),
-                  F.when(dec == F.floor(dec), dec.try_cast("bigint"))))
-
 
 def parse_task_creates(creates: DataFrame) -> DataFrame:
-    """Typed fields of every body; ``ok`` is false for bodies that cannot be used.
-
-    The JSON parser ignores whatever follows the first value.  So the body is
-    parsed as the first element of a list whose second is a hash of the body: only
-    if the body is one whole value does the hash come second.  A repeated key
-    keeps its last value, for which the session's setting is turned on.
-    """
-    creates.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    mark = F.sha2("body", 256)
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]')))
-    whole = F.try_variant_get(pair, "$[1]", "string") == mark
-    v = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
-    parsed = creates.select("seq", "ts", "body", v.alias("_v"))
-    is_object = F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    ids = _field(F.col("_v"), "userIds")
-    ids_kind = _kind(ids)
-    is_list = F.coalesce(ids_kind.startswith("ARRAY"), F.lit(False))
-    list_ok = ids.isNull() | (ids_kind == "VOID") | is_list
-    ok = is_object & list_ok
-    elements = F.when(is_list, F.try_variant_get(ids, "$", "array<variant>"))
-    user_ids = F.transform(elements, _element_id)
+    """Typed fields of every body; ``ok`` is false for bodies that cannot be used."""
+    bodies.allow_repeated_keys(creates.sparkSession)
+    parsed = creates.select("seq", "ts", bodies.json_value("body").alias("_v"))
+    ids = bodies.json_field(F.col("_v"), "userIds")
+    ok = bodies.is_object("_v") & (ids.isNull() | (bodies.kind(ids) == "VOID") | bodies.is_list(ids))
+    user_ids = bodies.json_ids(ids)
     return parsed.select(
         "seq", "ts",
         ok.alias("ok"),
-        F.when(ok, _string_field(F.col("_v"), "title")).alias("title"),
-        F.when(ok, _string_field(F.col("_v"), "description")).alias("description"),
-        F.when(ok, F.coalesce(F.size(elements) > 0, F.lit(False))).alias("has_list"),
+        F.when(ok, bodies.json_text(F.col("_v"), "title")).alias("title"),
+        F.when(ok, bodies.json_text(F.col("_v"), "description")).alias("description"),
+        F.when(ok, F.coalesce(F.size(user_ids) > 0, F.lit(False))).alias("has_list"),
         F.when(ok, user_ids).alias("user_ids"),
     )
 
@@ -88,13 +48,14 @@ def bulk_create_tasks(parsed: DataFrame, tasks: DataFrame, users: DataFrame,
     Returns ``(outcomes, new_tasks)``: outcomes ``(seq, code, created,
     first_id)`` and new rows ``(seq, pos, id, title, description, status,
     userId, createdAt)``.  ``first_free_id`` defaults to ``max(tasks.id) + 1``.
+    ``users`` may have a column ``born``: the command that created the person.
     """
     known = known_user_ids(users)
     listed = parsed.where(F.col("ok") & F.col("has_list")).select(
         "seq", F.posexplode("user_ids").alias("_pos", "_uid"))
     checked = (listed.join(known, listed["_uid"] == known["_known_uid"], "left")
                .groupBy("seq").agg(F.count(F.lit(1)).alias("_n"),
-                                   F.count("_known_uid").alias("_n_known")))
+                                   F.count_if(F.col("_user") & exists_at("_user_born")).alias("_n_known")))
     j = parsed.join(checked, "seq", "left")
     fields_ok = F.col("title").isNotNull() & text_fits("title", TITLE_MAX) & description_fits("description")
     users_ok = ~F.col("has_list") | (F.col("_n") == F.col("_n_known"))

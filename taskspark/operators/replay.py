@@ -47,7 +47,7 @@ def _born(table: DataFrame) -> Column:
     return F.col("born") if "born" in table.columns else F.lit(None).cast("bigint")
 
 
-def _exists_at(born: str) -> Column:
+def exists_at(born: str) -> Column:
     """Whether a row is there for command ``seq``: stored, or created earlier."""
     return F.col(born).isNull() | (F.col(born) < F.col("seq"))
 
@@ -63,7 +63,7 @@ def _on_existing_tasks(log: DataFrame, tasks: DataFrame) -> DataFrame:
     if "born" not in tasks.columns:
         return log
     born = tasks.where(F.col("born").isNotNull()).select(F.col("id").alias("taskId"), "born")
-    return log.join(born, "taskId", "left").where(_exists_at("born")).drop("born")
+    return log.join(born, "taskId", "left").where(exists_at("born")).drop("born")
 
 
 # ---------------------------------------------------------------- final state
@@ -89,7 +89,7 @@ def replay_task_commands(tasks: DataFrame, users: DataFrame, log: DataFrame) ->
     assigns = (log.where((op == "assign") & F.col("userId").isNotNull())
                .groupBy("taskId", "userId").agg(F.max("seq").alias("seq")))
     known = known_user_ids(users)
-    assigns = assigns.join(known, (assigns["userId"] == known["_known_uid"]) & _exists_at("_user_born"), "left_semi")
+    assigns = assigns.join(known, (assigns["userId"] == known["_known_uid"]) & exists_at("_user_born"), "left_semi")
     last_assign = assigns.groupBy("taskId").agg(F.max(F.struct("seq", "userId")).alias("_asg"))
 
     unassigns = (log.where((op == "unassign") & F.col("userId").isNotNull())
@@ -151,8 +151,8 @@ def decide_task_commands(tasks: DataFrame, users: DataFrame, log: DataFrame,
     c = c.withColumns({"_spread": F.when(is_assign, F.lit(0)).otherwise(1 + F.pmod("seq", F.lit(4096))).cast("bigint"),
                        "_known_uid": F.coalesce("userId", F.lit(0))})
     c = c.join(known, ["_known_uid", "_spread"], "left")
-    user_ok = is_assign & F.coalesce(F.col("_user"), F.lit(False)) & _exists_at("_user_born")
-    alive = F.coalesce(F.col("_stored"), F.lit(False)) & _exists_at("_task_born")
+    user_ok = is_assign & F.coalesce(F.col("_user"), F.lit(False)) & exists_at("_user_born")
+    alive = F.coalesce(F.col("_stored"), F.lit(False)) & exists_at("_task_born")
     c = c.withColumns({"_user_ok": user_ok, "_alive": alive}).drop("_known_uid", "_spread", "_user", "_user_born", "_task_born", "_stored")
     if chunking is None:
         chunking = plan_chunks(log, "seq")
@@ -238,8 +238,8 @@ def task_history(tasks: DataFrame, log: DataFrame, decided: DataFrame, chunking:
 
 def with_texts(rows: DataFrame, tasks: DataFrame, log: DataFrame) -> DataFrame:
     """Add title and description: those that command ``text_seq`` set, or the stored ones of task ``id`` where it is NULL."""
-    sent = distinct_commands(log.where(F.col("op") == "update").select(
-        F.col("seq").alias("text_seq"), "title", "description").withColumnRenamed("text_seq", "seq")).withColumnRenamed("seq", "text_seq")
+    sent = (distinct_commands(log.where(F.col("op") == "update").select("seq", "title", "description"))
+            .withColumnRenamed("seq", "text_seq"))
     from_log = rows.where(F.col("text_seq").isNotNull()).join(sent, "text_seq")
     from_table = rows.where(F.col("text_seq").isNull()).join(tasks.select("id", "title", "description"), "id")
     return from_log.unionByName(from_table)

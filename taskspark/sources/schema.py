@@ -68,6 +68,16 @@ REQUESTS = T.StructType([
     T.StructField("authorization", T.StringType()),
 ])
 
+API_CALLS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("authorization", T.StringType()),
+    T.StructField("content_type", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
 SCHEMAS = {
     "users": USERS,
     "tasks": TASKS,
@@ -76,6 +86,7 @@ SCHEMAS = {
     "user_commands": USER_COMMANDS,
     "login_attempts": LOGIN_ATTEMPTS,
     "requests": REQUESTS,
+    "api_calls": API_CALLS,
 }
 
 USER_COLUMNS = [f.name for f in USERS.fields]

@@ -106,78 +106,82 @@ def replay_tasks(tasks, user_ids, commands):
     return cur, outcomes, history, transitions
 
 
-def apply_users(users, commands):
-    """Apply people commands in seq order; returns (final users by id, outcomes by seq, history)."""
-    cur = {u["id"]: dict(u) for u in users}
-    next_id = max([u["id"] for u in users], default=0) + 1
-    outcomes = {}
-    history = [dict(id=u["id"], version=0, from_seq=None, **{k: u[k] for k in
-               ("name", "email", "document", "role", "status")}) for u in users]
-    version = {u["id"]: 0 for u in users}
-
-    def clash(field, value, self_id):
-        f = fold(value)
-        return any(fold(o[field]) == f for i, o in cur.items() if i != self_id and o[field] is not None)
-
-    def fields_ok(c):
-        return (c["name"] is not None and c["email"] is not None and c["document"] is not None
-                and len(c["name"]) <= 255 and len(c["email"]) <= 255 and len(c["document"]) <= 50)
-
-    for c in sorted(commands, key=lambda r: r["seq"]):
-        op, seq = c["op"], c["seq"]
-        before = None
+PEOPLE_FIELDS = ("name", "email", "document", "role", "status")
+
+
+class People:
+    """The people table, changed by one command at a time."""
+
+    def __init__(self, users):
+        self.now = {u["id"]: dict(u) for u in users}
+        self.next_id = max(self.now, default=0) + 1
+        self.held = {f: {} for f in ("email", "document")}
+        for u in users:
+            self.hold(u, 1)
+
+    def hold(self, user, n):
+        for field, held in self.held.items():
+            if user[field] is not None:
+                held[fold(user[field])] = held.get(fold(user[field]), 0) + n
+
+    def fits(self, c, user=None):
+        """Whether the fields are valid and no one else has the e-mail or document."""
+        if any(c[f] is None or len(c[f]) > n for f, n in (("name", 255), ("email", 255), ("document", 50))):
+            return False
+        own = lambda f: user is not None and user[f] is not None and fold(user[f]) == fold(c[f])
+        return all(held.get(fold(c[f]), 0) - own(f) <= 0 for f, held in self.held.items())
+
+    def apply(self, c):
+        """(code, id) of one command."""
+        op, user = c["op"], self.now.get(c["id"])
+        status = canon(c["status"], USER_STATUSES)
+        bad_status = c["status"] is not None and status is None
         if op == "create":
-            role = c["role"]
-            role_c = "user" if role is None or role == "" else canon(role, USER_ROLES)
-            ok = fields_ok(c) and role_c is not None and not clash("email", c["email"], None) \
-                and not clash("document", c["document"], None)
-            if ok:
-                nid = next_id
-                next_id += 1
-                cur[nid] = dict(id=nid, name=c["name"], email=c["email"], document=c["document"], role=role_c,
-                                status="activo", createdAt=c["ts"])
-                outcomes[seq] = (201, nid)
-                version[nid] = 0
-                history.append(dict(id=nid, version=0, from_seq=seq, name=c["name"], email=c["email"],
-                                    document=c["document"], role=role_c, status="activo"))
-            else:
-                outcomes[seq] = (500, None)
-            continue
+            role = canon(c["role"] or "user", USER_ROLES)
+            if role is None or not self.fits(c):
+                return 500, None
+            user = dict(id=self.next_id, name=c["name"], email=c["email"], document=c["document"], role=role, status="activo",
+                        createdAt=c["ts"])
+            self.now[self.next_id] = user
+            self.next_id += 1
+            self.hold(user, 1)
+            return 201, user["id"]
         if op not in ("update", "deactivate", "set_status"):
-            outcomes[seq] = (400, None)
-            continue
-        uid = c["id"]
-        if uid is None or uid not in cur:
-            outcomes[seq] = (404, None)
-            continue
-        u = cur[uid]
-        before = tuple(u[k] for k in ("name", "email", "document", "role", "status"))
+            return 400, None
+        if user is None:
+            return 404, None
         if op == "update":
-            role_c = None if c["role"] is None else canon(c["role"], USER_ROLES)
-            st_c = None if c["status"] is None else canon(c["status"], USER_STATUSES)
-            ok = (fields_ok(c) and (c["role"] is None or role_c is not None)
-                  and (c["status"] is None or st_c is not None)
-                  and not clash("email", c["email"], uid) and not clash("document", c["document"], uid))
-            if not ok:
-                outcomes[seq] = (500, uid)
-                continue
-            u.update(name=c["name"], email=c["email"], document=c["document"], role=role_c, status=st_c)
-        elif op == "deactivate":
-            u["status"] = "inactivo"
-        elif op == "set_status":
-            st_c = None if c["status"] is None else canon(c["status"], USER_STATUSES)
-            if c["status"] is not None and st_c is None:
-                outcomes[seq] = (500, uid)
-                continue
-            u["status"] = st_c
-        outcomes[seq] = (200, uid)
-        after = tuple(u[k] for k in ("name", "email", "document", "role", "status"))
-        if after != before:
-            version[uid] += 1
-            history.append(dict(id=uid, version=version[uid], from_seq=seq, name=after[0], email=after[1],
-                                document=after[2], role=after[3], status=after[4]))
-    by_key = {(h["id"], h["version"]): h for h in history}
-    for h in history:
-        nxt = by_key.get((h["id"], h["version"] + 1))
-        h["to_seq"] = nxt["from_seq"] if nxt else None
-    return cur, outcomes, history
+            role = canon(c["role"], USER_ROLES)
+            if bad_status or (c["role"] is not None and role is None) or not self.fits(c, user):
+                return 500, c["id"]
+            self.hold(user, -1)
+            user.update(name=c["name"], email=c["email"], document=c["document"], role=role, status=status)
+            self.hold(user, 1)
+        elif op == "set_status" and bad_status:
+            return 500, c["id"]
+        else:
+            user["status"] = "inactivo" if op == "deactivate" else status
+        return 200, c["id"]
+
+
+def apply_users(users, commands):
+    """Apply people commands in seq order; returns (final users by id, outcomes by seq, history)."""
+    people, outcomes, history, last = People(users), {}, [], {}
+
+    def version(uid, seq):
+        now = {f: people.now[uid][f] for f in PEOPLE_FIELDS}
+        before = last.get(uid)
+        if before and all(before[f] == now[f] for f in PEOPLE_FIELDS):
+            return
+        if before:
+            before["to_seq"] = seq
+        last[uid] = dict(id=uid, version=before["version"] + 1 if before else 0, from_seq=seq, to_seq=None, **now)
+        history.append(last[uid])
+
+    for u in users:
+        version(u["id"], None)
+    for c in dedupe(commands):
+        outcomes[c["seq"]] = people.apply(c)
+        if outcomes[c["seq"]][0] in (200, 201):
+            version(outcomes[c["seq"]][1], c["seq"])
+    return people.now, outcomes, history
