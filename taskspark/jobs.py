@@ -18,10 +18,11 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (access, api_log, creates, dashboard, integrity, logins, reads, replay, reports, task_changes,
+from .operators import (access, api_log, creates, dashboard, history, integrity, logins, reads, replay, reports, task_changes,
                         user_changes)
 from .session import run_dir, stored
 from .sources import schema, sinks
+from .sources.buckets import BucketedTables
 from .sources.tables import load_table
 from .streaming import streams
 
@@ -248,12 +249,23 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def task_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every version of every task under the log, written as a history table."""
+    """Every version of every task under the log; a later run with the same ``out`` merges new commands."""
     tasks, users, log = _tul(spark, root)
-    hist = replay.task_history(tasks, log, replay.decide_task_commands(tasks, users, log))
-    out = out or run_dir(spark, "task_history")
-    sinks.write_table(hist, out)
-    return spark.read.parquet(out)
+    tables = BucketedTables(spark, out or run_dir(spark, "task_history"))
+    history.merge_task_history(tables, tasks, users, log)
+    return history.read_history(tables, history.TASK_HISTORY)
+
+
+def merge_task_history(spark: SparkSession, root: str, cutoff: int | None = None, out: str | None = None) -> DataFrame:
+    """Store the history up to ``cutoff`` (by default the middle of the log), then merge the rest; returns the changes."""
+    tasks, users, log = _tul(spark, root)
+    if cutoff is None:
+        low, high = log.agg(F.min("seq"), F.max("seq")).first()
+        cutoff = ((low or 0) + (high or 0)) // 2
+    tables = BucketedTables(spark, out or run_dir(spark, "merge_task_history"))
+    history.merge_task_history(tables, tasks, users, log.where(F.col("seq") <= cutoff))
+    return history.merge_task_history(tables, tasks, users, log).select(
+        "id", "version", "action", "from_seq", "to_seq", "title", "description", "status", "userId", "deleted")
 
 
 def tasks_as_of(spark: SparkSession, root: str, cutoff: str | dt.datetime = "2025-07-01 00:00:00") -> DataFrame:
@@ -469,12 +481,11 @@ def update_users(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 def user_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every version of every person under the people log, written as a history table."""
+    """Every version of every person under the people log; a later run with the same ``out`` merges new commands."""
     users, log = _users_log(spark, root)
-    decided = user_changes.decide_user_commands(users, log)
-    out = out or run_dir(spark, "user_history")
-    sinks.write_table(user_changes.user_history(users, decided), out)
-    return spark.read.parquet(out)
+    tables = BucketedTables(spark, out or run_dir(spark, "user_history"))
+    history.merge_user_history(tables, users, log)
+    return history.read_history(tables, history.USER_HISTORY)
 
 
 def deactivate_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -538,7 +549,7 @@ def _task_stream(spark, root, name, out):
 def stream_task_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the task log into a task table snapshot; returns the current table."""
     out, tasks = _task_stream(spark, root, "stream_task_commands", out)
-    return streams.SnapshotStore(spark, f"{out}/tasks", initial=tasks).latest()
+    return streams.current_tasks(spark, out, tasks)
 
 
 def stream_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

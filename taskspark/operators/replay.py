@@ -68,51 +68,61 @@ def _on_existing_tasks(log: DataFrame, tasks: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- final state
 
+FACTS = ("taskId bigint, userId bigint, text struct<seq:bigint, title:string, description:string>, "
+         "status struct<seq:bigint, status:string>, deleted bigint, assigned bigint, unassigned bigint")
+
+
+def command_facts(log: DataFrame) -> DataFrame:
+    """All that commands leave behind, one row per task, or per task and user for assigns and unassigns.
+
+    That is the last valid text and status, the first delete, and the last assign and
+    unassign of each user.  Rows are FACTS.
+    """
+    op = F.col("op")
+    names_user = op.isin("assign", "unassign")
+    facts = log.where(op.isin(*TASK_OPS) & (~names_user | F.col("userId").isNotNull())).select(
+        "taskId", F.when(names_user, F.col("userId")).alias("userId"),
+        F.when((op == "update") & update_valid(), F.struct("seq", "title", "description")).alias("text"),
+        F.when((op == "set_status") & status_valid(), F.struct("seq", canonical("status", TASK_STATUSES).alias("status"))).alias("status"),
+        *[F.when(op == o, F.col("seq")).alias(name) for o, name in (("delete", "deleted"), ("assign", "assigned"), ("unassign", "unassigned"))])
+    return merge_facts(facts)
+
+
+def merge_facts(facts: DataFrame) -> DataFrame:
+    """One row per key.  Every fact is a greatest or a least one, so order and repeats do not matter."""
+    return facts.groupBy("taskId", "userId").agg(
+        F.max("text").alias("text"), F.max("status").alias("status"), F.min("deleted").alias("deleted"),
+        F.max("assigned").alias("assigned"), F.max("unassigned").alias("unassigned"))
+
+
 def replay_task_commands(tasks: DataFrame, users: DataFrame, log: DataFrame) -> DataFrame:
     """The task table after the whole log, applied in seq order.
 
-    Repeated deliveries need no dedupe here: every aggregate is a max or min,
-    which copies of a row do not change.  ``tasks`` and ``users`` may have a
-    column ``born``, as in ``decide_task_commands``.
+    ``tasks`` and ``users`` may have a column ``born``, as in ``decide_task_commands``.
     """
-    op = F.col("op")
-    upd = F.when((op == "update") & update_valid(),
-                 F.struct(F.col("seq"), F.col("title"), F.col("description")))
-    st = F.when((op == "set_status") & status_valid(),
-                F.struct(F.col("seq"), canonical("status", TASK_STATUSES).alias("status")))
-    log = _on_existing_tasks(log, tasks)
-    per_task = (log.where(op.isin("update", "set_status", "delete"))
-                .groupBy("taskId")
-                .agg(F.max(upd).alias("_upd"), F.max(st).alias("_st"),
-                     F.min(F.when(op == "delete", F.col("seq"))).alias("_del")))
-
-    assigns = (log.where((op == "assign") & F.col("userId").isNotNull())
-               .groupBy("taskId", "userId").agg(F.max("seq").alias("seq")))
+    return apply_facts(tasks, users, command_facts(_on_existing_tasks(log, tasks)))
+
+
+def apply_facts(tasks: DataFrame, users: DataFrame, facts: DataFrame) -> DataFrame:
+    """The task table that ``facts`` lead to."""
+    per_task = facts.where("userId is null").select(
+        F.col("taskId").alias("id"), F.col("text").alias("_text"), F.col("status").alias("_status"), "deleted")
+    assigns = facts.where("assigned is not null").select("taskId", "userId", F.col("assigned").alias("seq"))
     known = known_user_ids(users)
-    assigns = assigns.join(known, (assigns["userId"] == known["_known_uid"]) & exists_at("_user_born"), "left_semi")
-    last_assign = assigns.groupBy("taskId").agg(F.max(F.struct("seq", "userId")).alias("_asg"))
-
-    unassigns = (log.where((op == "unassign") & F.col("userId").isNotNull())
-                 .groupBy(F.col("taskId").alias("_ut"), F.col("userId").alias("_uu"))
-                 .agg(F.max("seq").alias("_un_seq")))
-
-    t = tasks.select(*TASK_COLUMNS)
-    j = (t.join(per_task, t["id"] == per_task["taskId"], "left").drop("taskId")
-         .join(last_assign, t["id"] == last_assign["taskId"], "left").drop("taskId")
-         .where(F.col("_del").isNull()))
-    base = F.when(F.col("_asg").isNotNull(), F.col("_asg.userId")).otherwise(F.col("userId"))
-    j = j.withColumn("_base", base)
-    j = j.join(unassigns, (j["id"] == unassigns["_ut"]) & (j["_base"] == unassigns["_uu"]), "left")
-    cleared = F.col("_un_seq").isNotNull() & (F.col("_asg").isNull() | (F.col("_un_seq") > F.col("_asg.seq")))
-    return j.select(
-        "id",
-        F.when(F.col("_upd").isNotNull(), F.col("_upd.title")).otherwise(F.col("title")).alias("title"),
-        F.when(F.col("_upd").isNotNull(), F.col("_upd.description")).otherwise(F.col("description"))
-        .alias("description"),
-        F.when(F.col("_st").isNotNull(), F.col("_st.status")).otherwise(F.col("status")).alias("status"),
-        F.when(cleared, F.lit(None).cast("bigint")).otherwise(F.col("_base")).alias("userId"),
-        "createdAt",
-    )
+    last_assign = (assigns.join(known, (assigns["userId"] == known["_known_uid"]) & exists_at("_user_born"), "left_semi")
+                   .groupBy(F.col("taskId").alias("id")).agg(F.max(F.struct("seq", "userId")).alias("_asg")))
+    unassigns = facts.where("unassigned is not null").select(
+        F.col("taskId").alias("id"), F.col("userId").alias("_base"), "unassigned")
+
+    t = (tasks.select(*TASK_COLUMNS).join(per_task, "id", "left").where("deleted is null").join(last_assign, "id", "left"))
+    t = t.withColumn("_base", F.when(F.col("_asg").isNotNull(), F.col("_asg.userId")).otherwise(F.col("userId")))
+    t = t.join(unassigns, ["id", "_base"], "left")
+    cleared = F.col("unassigned").isNotNull() & (F.col("_asg").isNull() | (F.col("unassigned") > F.col("_asg.seq")))
+    text = {c: F.when(F.col("_text").isNotNull(), F.col("_text")[c]).otherwise(F.col(c)).alias(c) for c in ("title", "description")}
+    return t.select(
+        "id", text["title"], text["description"],
+        F.when(F.col("_status").isNotNull(), F.col("_status")["status"]).otherwise(F.col("status")).alias("status"),
+        F.when(~cleared, F.col("_base")).alias("userId"), "createdAt")
 
 
 # ---------------------------------------------------------- per-command state

@@ -5,13 +5,17 @@ Stateless audits use the built-in exactly-once file sink and a
 the same or a later batch.  Hourly route counts keep their aggregation state
 in the state store and merge updated hours into a small table.
 
-The change logs keep a *table* as their state (tasks or people): each
-micro-batch reads the snapshot committed by the previous batch, applies the
-batch with the same set-at-a-time operator the batch job uses, and writes a
-new snapshot under its own batch id followed by a commit marker.  A retried
-batch rewrites the same snapshot from the same input, so restarts never
-apply a command twice; commands at or below the committed high-water seq are
-skipped as repeated deliveries.
+Task commands may arrive in any order.  What they leave behind per task (the last
+text, the first delete and so on) is stored beside the task table and merged with
+each batch, so that a late command takes effect at its own place.  Only the buckets of
+tasks that a batch names are written again.
+
+People commands keep the people table as their state: each micro-batch reads the
+snapshot committed by the previous batch, applies the batch with the operator of
+the batch job, and writes a new snapshot under its own batch id followed by a
+commit marker.  Commands at or below the committed high-water seq are skipped as
+repeated deliveries, so this log must arrive in order.  In both cases a retried
+batch writes the same again from the same input.
 """
 
 from __future__ import annotations
@@ -20,11 +24,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import _parse_datatype_string
 
 from ..functions.routes import with_access_verdict
 from ..operators import creates, dashboard, logins, replay, user_changes
 from ..plans.scan import SUM, prefix_scan
+from ..session import stored
 from ..sources import schema, sinks
+from ..sources.buckets import BucketedTables, State
 from ..sources.tables import read_stream
 
 
@@ -147,23 +154,42 @@ def _hwm(batch: DataFrame, meta: dict):
 
 def start_task_commands(spark: SparkSession, source: str, tasks: DataFrame, users: DataFrame, out: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep the task table and its dashboard current as task commands arrive."""
+    """Keep the task table and its dashboard current as task commands arrive, in any order.
+
+    ``tasks`` must stay as it was when the stream first started; see ``current_tasks`` for the result.
+    """
     log = read_stream(spark, source, "task_commands", files_per_batch)
-    table = SnapshotStore(spark, f"{out}/tasks", initial=tasks.select(*schema.TASK_COLUMNS))
+    tables = BucketedTables(spark, f"{out}/tasks")
     board = SnapshotStore(spark, f"{out}/dashboard")
+    facts_schema = _parse_datatype_string(replay.FACTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest_before(batch_id)
-        cmds = _fresh(batch, prev.meta)
-        new = replay.replay_task_commands(prev.data, users, cmds)
-        meta = {"hwm": _hwm(batch, prev.meta)}
-        table.commit(batch_id, new, meta)
-        board.commit(batch_id, dashboard.dashboard_stats(users, table.latest_before(batch_id + 1).data), meta)
+        before = tables.state(batch_id - 1) if batch_id else State()
+        new = stored(replay.command_facts(batch), "batch-facts")
+        touched = tables.touched(new, "taskId")
+        facts = replay.merge_facts(tables.read("facts", facts_schema, before, touched).unionByName(new))
+        tables.write("facts", facts, "taskId", batch_id)
+        facts = tables.read("facts", facts_schema, State(batch_id, None, dict.fromkeys(touched, batch_id)))
+        named = tasks.where(tables.bucket("id").isin(touched))
+        tables.write("tasks", replay.apply_facts(named, users, facts), "id", batch_id)
+        after = tables.publish(batch_id, before, touched)
+        board.commit(batch_id, dashboard.dashboard_stats(users, _tasks_of(tables, after, tasks)), {})
 
     w = log.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out}/_checkpoint")
     return _trigger(w, available_now).start()
 
 
+def _tasks_of(tables: BucketedTables, state: State, tasks: DataFrame) -> DataFrame:
+    unchanged = tasks.select(*schema.TASK_COLUMNS).where(~tables.bucket("id").isin(list(state.written)))
+    return tables.read("tasks", schema.TASKS, state).unionByName(unchanged)
+
+
+def current_tasks(spark: SparkSession, out: str, tasks: DataFrame) -> DataFrame:
+    """The task table as the last finished batch left it."""
+    tables = BucketedTables(spark, f"{out}/tasks")
+    return _tasks_of(tables, tables.state(), tasks)
+
+
 def start_user_commands(spark: SparkSession, source: str, users: DataFrame, out: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Apply people commands as they arrive; the people table is the state."""

@@ -4,9 +4,11 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from taskspark.operators import access, creates, replay
+from taskspark.sources.buckets import BucketedTables
 from taskspark.sources.tables import load_table
 from taskspark.streaming import streams
 
@@ -33,21 +35,20 @@ def _land(spark, src_part, dest, name, i):
         shutil.copy(f.replace("file:", ""), f"{dest}/{name}-{i:03d}-{j}.parquet")
 
 
-def test_task_stream_equals_batch_with_restarts(spark, sf001):
-    tasks, users, log = (load_table(spark, sf001, n) for n in ("tasks", "users", "task_commands"))
+@pytest.mark.parametrize("order", [[0, 1, 2, 0], [2, 1, 0], [1, 2, 1, 0, 2]])
+def test_task_stream_equals_batch_in_any_order(spark, odd, order):
+    """Parts of the log arrive in order, newest first, or mixed; some arrive twice."""
+    tasks, users, log = (load_table(spark, odd, n) for n in ("tasks", "users", "task_commands"))
     work = tempfile.mkdtemp(prefix="stream-test-")
     parts = _split(log, f"{work}/prep", "task_commands", 3)
     src, out = f"{work}/src", f"{work}/out"
     os.makedirs(src)
-    for i, p in enumerate(parts):
-        _land(spark, p, src, "task_commands", i)
+    for i, part in enumerate(order):
+        _land(spark, parts[part], src, "task_commands", i)
         # a fresh query on the same checkpoint each time: a stop and a restart
         streams.run_to_end(streams.start_task_commands(spark, src, tasks, users, out))
-    # deliver an old part again: its seqs are already applied and must be ignored
-    _land(spark, parts[0], src, "task_commands", 9)
-    streams.run_to_end(streams.start_task_commands(spark, src, tasks, users, out))
 
-    got = rows(streams.SnapshotStore(spark, f"{out}/tasks", initial=tasks).latest())
+    got = rows(streams.current_tasks(spark, out, tasks))
     want = rows(replay.replay_task_commands(tasks, users, log))
     key = lambda r: r["id"]
     assert sorted(got, key=key) == sorted(want, key=key)
@@ -55,6 +56,18 @@ def test_task_stream_equals_batch_with_restarts(spark, sf001):
     assert board[0]["totalTareas"] == len(want)
 
 
+def test_a_batch_writes_only_buckets_it_names(spark, odd):
+    tasks, users, log = (load_table(spark, odd, n) for n in ("tasks", "users", "task_commands"))
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    task = log.where("op = 'set_status'").first()["taskId"]
+    for i, part in enumerate((log, log.where(F.col("taskId") == task))):
+        part.coalesce(1).write.parquet(f"{work}/prep{i}")
+        _land(spark, f"{work}/prep{i}", work, "task_commands", i)
+        streams.run_to_end(streams.start_task_commands(spark, work, tasks, users, f"{work}/out"))
+    written = BucketedTables(spark, f"{work}/out/tasks").state().written
+    assert sorted(written.values()) == [0] * (len(written) - 1) + [1]
+
+
 def test_access_stream_counts_each_seq_once(spark, odd):
     req = load_table(spark, odd, "requests")
     key = "demo-signing-key-not-a-secret"
@@ -95,6 +108,6 @@ def test_streams_read_table_folders_and_empty_logs(spark, sf001):
         src = tempfile.mkdtemp(prefix="stream-test-")
         part.repartition(3).write.parquet(f"{src}/task_commands.parquet")
         streams.run_to_end(streams.start_task_commands(spark, src, tasks, users, f"{src}/out"))
-        got = rows(streams.SnapshotStore(spark, f"{src}/out/tasks", initial=tasks).latest())
+        got = rows(streams.current_tasks(spark, f"{src}/out", tasks))
         want = rows(replay.replay_task_commands(tasks, users, part))
         assert sorted(got, key=lambda r: r["id"]) == sorted(want, key=lambda r: r["id"]), name
