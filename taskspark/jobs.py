@@ -18,8 +18,8 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (access, api_log, creates, dashboard, history, integrity, logins, reads, replay, reports, task_changes,
-                        user_changes)
+from .operators import (access, api_log, creates, dashboard, durations, history, integrity, logins, people, reads, replay,
+                        reports, task_changes, user_changes)
 from .session import run_dir, stored
 from .sources import schema, sinks
 from .sources.buckets import BucketedTables
@@ -284,6 +284,32 @@ def stale_open_tasks(spark: SparkSession, root: str, days: int = 30) -> DataFram
     return reports.stale_open_tasks(replay.replay_task_commands(tasks, users, log), log, days)
 
 
+def _status_times(spark, root):
+    tasks, users, log = _tul(spark, root)
+    return durations.time_in_status(tasks, log, replay.decide_task_commands(tasks, users, log))
+
+
+def time_in_status(spark: SparkSession, root: str) -> DataFrame:
+    """How long each task waited and was worked on, when it was first done, and how often it was reopened."""
+    return _status_times(spark, root).drop("createdAt", "stopped_at")
+
+
+def completion_time_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The share of tasks done within any number of days, fair to tasks that are still open."""
+    return durations.completion_time_curve(_status_times(spark, root))
+
+
+def compact_task_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The few commands that lead to the same task table as the whole log; written as a log of their own."""
+    tasks, users, log = _tul(spark, root)
+    found = stored(replay.compact_task_log(tasks, replay.replay_task_commands(tasks, users, log)), "compact-commands")
+    latest = F.lit(log.agg(F.max("ts")).first()[0]).cast("timestamp_ntz")
+    number = F.array_position(F.array(*[F.lit(op) for op in replay.TASK_OPS]), F.col("op"))
+    numbered = found.withColumns({"seq": F.col("taskId") * 8 + number, "ts": latest}).select(*schema.TASK_COMMANDS.names)
+    sinks.write_table(numbered, out or run_dir(spark, "compact_task_log"))
+    return found
+
+
 def ingest_task_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land the task log: one row per seq, well-formed commands to a clean log, the rest quarantined."""
     checked = task_changes.check_task_commands(_t(spark, root, "task_commands"))
@@ -366,6 +392,16 @@ def bulk_create_tasks(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/outcomes")
 
 
+def double_submitted_tasks(spark: SparkSession, root: str, seconds: float = 10, out: str | None = None) -> DataFrame:
+    """Create commands sent twice within seconds; writes the created tasks without those of doubles."""
+    creates_log, tasks, users = (_t(spark, root, n) for n in ("task_creates", "tasks", "users"))
+    parsed = stored(creates.parse_task_creates(creates_log), "parsed-creates")
+    outcomes, new_tasks = creates.bulk_create_tasks(parsed, tasks, users)
+    doubles = stored(creates.double_submits(parsed, stored(outcomes, "create-outcomes"), seconds), "double-submits")
+    sinks.write_table(new_tasks.join(doubles, "seq", "left_anti").select(*schema.TASK_COLUMNS), out or run_dir(spark, "double_submitted_tasks"))
+    return doubles
+
+
 # ------------------------------------------------------- captured requests
 
 def _parsed_calls(spark, root):
@@ -460,6 +496,25 @@ def apply_user_commands(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.schema(schema.USERS).parquet(f"{out}/users")
 
 
+def merge_duplicate_people(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Accounts of the same person and their tasks; writes one account per person with all of its tasks."""
+    users, tasks = _t(spark, root, "users"), _t(spark, root, "tasks")
+    found = stored(people.duplicate_people(users), "people")
+    report, new_users, new_tasks = people.merge_people(users, tasks, found)
+    out = out or run_dir(spark, "merge_duplicate_people")
+    sinks.write_table(new_users, f"{out}/users")
+    sinks.write_table(new_tasks, f"{out}/tasks")
+    return report
+
+
+def reassign_stranded_tasks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Open tasks without an active owner, and the student who gets each; writes the new task table."""
+    tasks = _t(spark, root, "tasks")
+    found = stored(people.reassign_stranded_tasks(tasks, _t(spark, root, "users")), "reassigned-tasks")
+    sinks.write_table(people.with_new_owners(tasks, found), out or run_dir(spark, "reassign_stranded_tasks"))
+    return found
+
+
 def create_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Insert people from create commands in order; returns each command's code and new id."""
     users, log = _users_log(spark, root, ["create"])

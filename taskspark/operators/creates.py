@@ -82,3 +82,20 @@ def bulk_create_tasks(parsed: DataFrame, tasks: DataFrame, users: DataFrame,
         "title", "description", F.lit("pendiente").alias("status"),
         F.col("userId").cast("bigint").alias("userId"), F.col("ts").alias("createdAt"))
     return outcomes, new_tasks
+
+
+def double_submits(parsed: DataFrame, outcomes: DataFrame, seconds: float = 10) -> DataFrame:
+    """Accepted create commands that repeat an alike one sent at most ``seconds`` before or after.
+
+    Returns ``(seq, kept_seq, first_id, created)``.  Commands are alike if they make
+    tasks with the same texts for the same owners in the same order.  ``kept_seq`` is the last alike
+    command that is not a double itself.
+    """
+    owners = F.when(F.col("has_list"), F.col("user_ids"))
+    made = outcomes.where("code = 201").join(parsed, "seq").select(
+        "seq", "ts", "first_id", "created", F.sha2(F.to_json(F.struct("title", "description", owners.alias("owners"))), 256).alias("form"))
+    made = prefix_scan(made, ["form"], "seq", {"before": F.col("ts")})
+    near = F.abs(F.timestamp_diff("MICROSECOND", F.col("before"), F.col("ts"))) <= int(seconds * 1_000_000)
+    made = made.withColumn("double", F.coalesce(near, F.lit(False)))
+    made = prefix_scan(made, ["form"], "seq", {"kept_seq": F.when(~F.col("double"), F.col("seq"))})
+    return made.where("double").select("seq", "kept_seq", "first_id", "created")

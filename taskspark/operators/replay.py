@@ -220,6 +220,13 @@ def status_transitions(decided: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
+def changes_task() -> Column:
+    """Whether a decided command deletes its task or changes any value of it."""
+    return F.col("accepted") & (
+        (F.col("op") == "delete") | F.col("title_changed") | F.col("description_changed")
+        | ~F.col("status_after").eqNullSafe(F.col("status_before")) | ~F.col("owner_after").eqNullSafe(F.col("owner_before")))
+
+
 def task_history(tasks: DataFrame, log: DataFrame, decided: DataFrame, chunking: Chunking | None = None) -> DataFrame:
     """Every version of every task: the stored row, then one per changing command of ``log``.
 
@@ -227,9 +234,7 @@ def task_history(tasks: DataFrame, log: DataFrame, decided: DataFrame, chunking:
     command that set them.
     """
     deleted = F.col("op") == "delete"
-    changed = (deleted | F.col("title_changed") | F.col("description_changed")
-               | ~F.col("status_after").eqNullSafe(F.col("status_before")) | ~F.col("owner_after").eqNullSafe(F.col("owner_before")))
-    versions = decided.where(F.col("accepted") & changed).select(
+    versions = decided.where(changes_task()).select(
         F.col("taskId").alias("id"), F.col("seq").alias("from_seq"),
         F.when(F.col("op") == "update", F.col("seq")).otherwise(F.col("text_seq")).alias("text_seq"),
         F.col("status_after").alias("status"), F.col("owner_after").alias("userId"), deleted.alias("deleted"))
@@ -255,6 +260,25 @@ def with_texts(rows: DataFrame, tasks: DataFrame, log: DataFrame) -> DataFrame:
     return from_log.unionByName(from_table)
 
 
+def compact_task_log(tasks: DataFrame, final: DataFrame) -> DataFrame:
+    """The few commands that turn ``tasks`` into ``final``, in any order; rows of the command log without seq and ts."""
+    new = final.select("id", F.struct("title", "description", "status", "userId").alias("new"))
+    t = tasks.join(new, "id", "left")
+    text, none = F.col("new").isNotNull(), F.lit(None)
+    differs = lambda c: text & ~F.col(c).eqNullSafe(F.col("new")[c])
+
+    def command(op: str, title=none, description=none, status=none, user=none) -> Column:
+        return F.struct(F.lit(op).alias("op"), title.cast("string").alias("title"), description.cast("string").alias("description"),
+                        status.cast("string").alias("status"), user.cast("bigint").alias("userId"))
+    owner = F.col("new.userId")
+    needed = F.array(
+        F.when(~text, command("delete")),
+        F.when(differs("title") | differs("description"), command("update", F.col("new.title"), F.col("new.description"))),
+        F.when(differs("status"), command("set_status", status=F.col("new.status"))),
+        F.when(differs("userId"), F.when(owner.isNull(), command("unassign", user=F.col("userId"))).otherwise(command("assign", user=owner))))
+    return t.select(F.col("id").alias("taskId"), F.explode(F.filter(needed, lambda c: c.isNotNull())).alias("c")).select("taskId", "c.*")
+
+
 # ----------------------------------------------------------------- day by day
 
 def daily_status_counts(tasks: DataFrame, log: DataFrame) -> DataFrame:
