@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskspark.llm.components import connected_components, deal_out, merge_roots, whole_runs
+from taskspark.llm.components import deal_out, merge_roots, whole_runs
+from taskspark.plans.components import connected_components
 from taskspark.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taskspark.llm import (contamination, jobs, packing, passages, shards, simhash, token_files, tokens, toxicity,
                            url_rules, vectors, warc)
-from taskspark.llm.components import connected_components
+from taskspark.plans.components import connected_components
 from taskspark.session import run_dir
 
 DOCS = "doc_id bigint, text string, score string, n_words string"
