@@ -4,35 +4,39 @@ Soft changes (deactivate, set_status) are independent per person and fold
 into "last accepted command wins" aggregates.  Creates and updates are not:
 e-mail and document must stay unique (ignoring case and accents) at every
 step, so whether a command is accepted depends on what earlier commands did
-to the same keys, and new ids depend on how many creates were accepted.
-
-``apply_user_commands`` solves this as a fixpoint over the whole log.  Given
-tentative decisions, one round computes, with set operations only:
-
-* the id each accepted create gets (a prefix count over seq);
-* whether the person a command names exists at its turn;
-* each person's e-mail and document just before every command (prefix
-  "last" scans keyed by person);
-* how many people hold each key just before every command (prefix sums of
-  +1/-1 claim and release events keyed by the collated value);
-
-and then re-decides every command.  A decision depends only on earlier
-commands, so the rounds settle in at most (longest dependency chain + 1)
-rounds; each round's decisions are stored to cut lineage.
+to the same values, and new ids depend on how many creates were accepted.
+
+Most values are only ever wanted by one person, and their commands need no
+further look.  People who want the same value form a group, together with all who
+share another value with one of them.  Groups do not affect each other.  A group of
+up to ``GROUP_ROWS`` rows is walked in seq order by one task.  A larger one, as around a
+value that everybody sends, is decided by rounds of prefix scans over all its commands:
+each round decides every command from the decisions of the round before, until nothing
+changes.
+
+Commands can also name people whom the log creates.  Who that is depends on the creates
+accepted before, so these are assumed first (all valid ones) and the whole is
+repeated until they come out as assumed.  Each repetition corrects at least the
+earliest wrong one, and usually all.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import USER_ROLES, USER_STATUSES, canonical, folded, text_fits
+from ..plans.components import connected_components
 from ..plans.scan import LAST, SUM, Chunking, plan_chunks, prefix_scan
 from ..session import stored
 from ..sources.schema import DOCUMENT_MAX, EMAIL_MAX, NAME_MAX, USER_COLUMNS
 
 USER_OPS = ("create", "update", "deactivate", "set_status")
 FIELDS = ("name", "email", "document", "role", "status")
+GROUP_ROWS = 10_000
 
 
 def _fields_ok() -> Column:
@@ -62,80 +66,96 @@ def _static(log: DataFrame) -> DataFrame:
     )
 
 
-def _round(cmds: DataFrame, decided: DataFrame, users: DataFrame, max_id: int,
-           chunking: Chunking) -> DataFrame:
-    """One round: re-decide every command given the previous round's decisions."""
-    op = F.col("op")
-    c = cmds.join(decided, "seq", "left").withColumn("_acc", F.coalesce(F.col("accepted"), F.lit(False)))
-    # ids of accepted creates and how many creates were accepted before each command
-    c = prefix_scan(c, [], "seq", {"_creates_before": F.when((op == "create") & F.col("_acc"), 1).otherwise(0)
-                                   .cast("bigint")}, SUM, chunking)
-    new_id = F.lit(max_id) + F.col("_creates_before") + 1
-    exists_stored = F.col("_stored")
-    created_before = (F.col("id") > F.lit(max_id)) & (F.col("id") - F.lit(max_id) <= F.col("_creates_before"))
-    c = c.withColumns({
-        "target": F.when(op == "create", F.when(F.col("_acc"), new_id)).otherwise(F.col("id")),
-        "new_id": F.when(op == "create", new_id),
-        "exists": F.when(op == "create", F.lit(True)).otherwise(
-            F.col("id").isNotNull() & (F.coalesce(exists_stored, F.lit(False)) | F.coalesce(created_before, F.lit(False)))),
-    })
-    # each person's e-mail and document just before every command
-    key_change = F.col("_acc") & op.isin("create", "update")
-    c = prefix_scan(c, ["target"], "seq", {
-        "_prev_keys": F.when(key_change, F.struct(F.col("email").alias("e"), F.col("document").alias("d"))),
-    }, LAST, chunking)
-    stored_or_created = F.col("_stored_keys")
-    cur = F.coalesce(F.col("_prev_keys"), stored_or_created)
-    c = stored(c.withColumns({"cur_email": cur["e"], "cur_document": cur["d"]}), "people-round")
-
-    verdicts = c
-    for field, cur_col in (("email", "cur_email"), ("document", "cur_document")):
-        verdicts = verdicts.join(_holders_before(c, users, field, cur_col, chunking), "seq", "left").withColumn(
-            f"_holders_{field}", F.coalesce(F.col(f"_holders_{field}"), F.lit(0)))
-
-    clash = (F.col("_holders_email") - F.when(folded("cur_email") == folded("email"), 1).otherwise(0) > 0) | \
-            (F.col("_holders_document") - F.when(folded("cur_document") == folded("document"), 1).otherwise(0) > 0)
-    claim_ok = ~F.coalesce(clash, F.lit(False))
-    accepted = (F.when(op == "create", F.col("static_ok") & claim_ok)
-                .when(op == "update", F.col("static_ok") & F.col("exists") & claim_ok)
-                .when(op.isin("deactivate", "set_status"), F.col("static_ok") & F.col("exists"))
-                .otherwise(F.lit(False)))
-    return verdicts.select("seq", F.coalesce(accepted, F.lit(False)).alias("accepted"), "target", "exists",
-                           "cur_email", "cur_document")
-
-
-def _holders_before(c: DataFrame, users: DataFrame, field: str, cur_col: str, chunking: Chunking) -> DataFrame:
-    """``(seq, _holders_<field>)``: people holding the command's value just before it.
-
-    Stored people count from the start; accepted creates and updates add +1
-    on the value they take and -1 on the value they leave.  Events sit at
-    ``2*seq + 1`` and questions at ``2*seq``, so a command never sees itself.
+def _claims(users: DataFrame, cmds: DataFrame, max_id: int) -> DataFrame:
+    """``(seq, id, email, document)``: who holds (seq -1) or asks for values that several might want.
+
+    A value is given in one spelling for all that count as equal.  It is NULL where
+    nobody else wants it, and rows without any other value are left out.
     """
-    op = F.col("op")
-    key = "_k"
-    holders = (users.where(F.col(field).isNotNull()).groupBy(folded(field).alias(key))
-              .agg(F.count(F.lit(1)).alias("_n0")))
-    acc = F.col("_acc") & op.isin("create", "update")
-    changes = F.when(op == "create", F.lit(True)).otherwise(
-        ~F.coalesce(folded(cur_col) == folded(field), F.lit(False)))
-    take = c.where(acc & changes & F.col(field).isNotNull()).select(
-        folded(field).alias(key), (F.col("seq") * 2 + 1).alias("_o"), F.lit(1).cast("bigint").alias("_d"),
-        F.lit(None).cast("bigint").alias("_q"))
-    leave = c.where(acc & (op == "update") & changes & F.col(cur_col).isNotNull()).select(
-        folded(cur_col).alias(key), (F.col("seq") * 2 + 1).alias("_o"), F.lit(-1).cast("bigint").alias("_d"),
-        F.lit(None).cast("bigint").alias("_q"))
-    asks = c.where(op.isin("create", "update") & F.col(field).isNotNull()).select(
-        folded(field).alias(key), (F.col("seq") * 2).alias("_o"), F.lit(0).cast("bigint").alias("_d"),
-        F.col("seq").alias("_q"))
-    ev = take.unionByName(leave).unionByName(asks)
-    scanned = prefix_scan(ev, [key], "_o", {"_before": F.col("_d")}, SUM, chunking.scaled(2))
-    answers = (scanned.where(F.col("_q").isNotNull()).join(holders, key, "left")
-               .select(F.col("_q").alias("seq"),
-                       (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_before")).alias(f"_holders_{field}")))
-    return answers
-
-
-def decide_user_commands(users: DataFrame, log: DataFrame, chunking: Chunking | None = None) -> DataFrame:
+    asks = cmds.where(F.col("op").isin("create", "update") & F.col("static_ok")).select(
+        "seq", F.when(F.col("op") == "create", -1 - F.col("seq")).otherwise(F.col("id")).alias("id"), "email", "document")
+    held = users.select(F.lit(-1).cast("bigint").alias("seq"), "id", "email", "document")
+    found = None
+    for field in ("email", "document"):
+        key = folded(field).alias("key")
+        asked = asks.where(F.col("id").isNotNull()).select("seq", "id", field, key)
+        holders = held.where(F.col(field).isNotNull()).select("seq", "id", field, key).join(
+            asked.select("key").distinct(), "key", "left_semi")
+        both = asked.unionByName(holders)
+        shared = (both.groupBy("key").agg(F.min(field).alias("value"), F.min("id").alias("_low"), F.max("id").alias("_high"))
+                  .where("_low != _high").select("key", "value"))
+        claims = both.join(shared, "key").select("seq", "id", *[
+            (F.col("value") if f == field else F.lit(None).cast("string")).alias(f) for f in ("email", "document")])
+        found = claims if found is None else found.unionByName(claims)
+    wanted = found.groupBy("seq", "id").agg(F.max("email").alias("email"), F.max("document").alias("document"))
+    # An update gives the former values free, so all updates of these people count, and all
+    # of people whom the log creates, since their creates are not known by that id yet.
+    people = wanted.select("id").unionByName(asks.where(F.col("id") > max_id).select("id")).distinct()
+    others = asks.join(people, "id", "left_semi").select("seq", "id").join(wanted.select("seq", "id"), ["seq", "id"], "left_anti")
+    return wanted.unionByName(others, allowMissingColumns=True)
+
+
+def _walk(rows: pa.Table) -> pa.Table:
+    """Decide the claims of one group in seq order."""
+    held, own, seqs, accepted = Counter(), {}, [], []
+    for r in sorted(rows.select(["seq", "person", "email", "document"]).to_pylist(), key=lambda r: r["seq"]):
+        new = {(f, r[f]) for f in ("email", "document") if r[f] is not None}
+        old = own.get(r["person"], set())
+        free = r["seq"] < 0 or all(held[v] - (v in old) <= 0 for v in new)
+        if free:
+            held.subtract(old)
+            held.update(new)
+            own[r["person"]] = new
+        if r["seq"] >= 0:
+            seqs.append(r["seq"])
+            accepted.append(free)
+    return pa.table({"seq": pa.array(seqs, pa.int64()), "accepted": pa.array(accepted, pa.bool_())})
+
+
+def _rounds(rows: DataFrame, chunking: Chunking) -> DataFrame:
+    """Decide the claims of large groups by rounds over all of them."""
+    rows = stored(rows.select("seq", "person", "email", "document"), "people-claims")
+    decided = rows.where("seq >= 0").select("seq", F.lit(True).alias("accepted"))
+    while True:
+        c = rows.join(decided, "seq", "left").withColumn("accepted", F.coalesce("accepted", F.lit(True)))
+        c = stored(prefix_scan(c, ["person"], "seq", {"own": F.when(F.col("accepted"), F.struct("email", "document"))}, LAST, chunking),
+                   "people-round")
+        clash = c.where("seq >= 0").select("seq")
+        answers = None
+        for field in ("email", "document"):
+            value, own = F.col(field), F.col("own")[field]
+            moves = c.where(F.col("accepted") & ~value.eqNullSafe(own))
+
+            def event(frame, what, at, n):
+                return frame.where(what.isNotNull()).select(what.alias("value"), (F.col("seq") * 2 + at).alias("at"), F.lit(n).cast("bigint").alias("n"),
+                                                            F.when(F.lit(n == 0), F.col("seq")).alias("seq"), (own == value).alias("mine"))
+            events = event(moves, value, 1, 1).unionByName(event(moves, own, 1, -1)).unionByName(event(c.where("seq >= 0"), value, 0, 0))
+            taken = prefix_scan(events, ["value"], "at", {"held": F.col("n")}, SUM, chunking.scaled(2)).where(F.col("seq").isNotNull()).where(
+                F.col("held") > F.when(F.col("mine"), 1).otherwise(0)).select("seq")
+            answers = taken if answers is None else answers.unionByName(taken)
+        now = stored(clash.join(answers.distinct().withColumn("accepted", F.lit(False)), "seq", "left").select(
+            "seq", F.coalesce("accepted", F.lit(True)).alias("accepted")), "people-decisions")
+        changed = now.join(decided.withColumnRenamed("accepted", "was"), "seq").where("accepted != was").limit(1).count()
+        decided = now
+        if not changed:
+            return decided
+
+
+def _contested(claims: DataFrame, chunking: Chunking, group_rows: int) -> DataFrame:
+    """``(seq, accepted)`` of all commands in ``claims`` (seq, person, email, document)."""
+    values = claims.select("person", F.explode(F.array(F.struct(F.lit("e").alias("kind"), F.col("email").alias("value")),
+                                                       F.struct(F.lit("d").alias("kind"), F.col("document").alias("value")))).alias("v"))
+    values = values.where("v.value is not null").distinct()
+    links = values.join(values.groupBy("v").agg(F.min("person").alias("low")), "v").select(F.col("person").alias("a"), F.col("low").alias("b"))
+    groups = connected_components(links).withColumnRenamed("node", "person")
+    rows = claims.join(groups, "person", "left").withColumn("group", F.coalesce("component", "person"))
+    large = stored(rows.groupBy("group").count().where(F.col("count") > group_rows).select("group"), "large-groups")
+    decided = rows.join(large, "group", "left_anti").groupBy("group").applyInArrow(_walk, "seq bigint, accepted boolean")
+    return decided if large.isEmpty() else decided.unionByName(_rounds(rows.join(large, "group", "left_semi"), chunking))
+
+
+def decide_user_commands(users: DataFrame, log: DataFrame, chunking: Chunking | None = None,
+                         group_rows: int = GROUP_ROWS) -> DataFrame:
     """Accept or reject every people command as if applied one at a time in seq order.
 
     Returns ``(seq, ts, op, id, name, email, document, role_new, status_new,
@@ -143,24 +163,35 @@ def decide_user_commands(users: DataFrame, log: DataFrame, chunking: Chunking |
     """
     cmds = _static(log.dropDuplicates(["seq"]))
     max_id = users.agg(F.max("id")).first()[0] or 0
-    held = users.select(F.col("id").alias("_sid"), F.lit(True).alias("_stored"),
-                          F.struct(F.col("email").alias("e"), F.col("document").alias("d")).alias("_stored_keys"))
-    base = cmds.join(held, cmds["id"] == held["_sid"], "left").drop("_sid")
-    base = base.withColumn("_stored_keys", F.when(F.col("op") == "create", F.lit(None)).otherwise(F.col("_stored_keys")))
-    base = base.withColumn("_stored", F.when(F.col("op") == "create", F.lit(None))
-                           .otherwise(F.col("_stored")))
-    base = stored(base, "people-commands")
+    cmds = stored(cmds.join(users.select("id", F.lit(True).alias("_stored")), "id", "left"), "people-commands")
     if chunking is None:
-        chunking = plan_chunks(base, "seq")
-    decided = base.select("seq", F.col("static_ok").alias("accepted"))
-    while True:  # each round settles at least the earliest unsettled command of every chain
-        nxt = stored(_round(base, decided, users, max_id, chunking), "people-decisions")
-        changed = (nxt.select("seq", "accepted").join(decided.withColumnRenamed("accepted", "_was"), "seq")
-                   .where(F.col("accepted") != F.col("_was")).limit(1).count())
-        decided = nxt.select("seq", "accepted", "target", "exists")
-        if changed == 0:
-            return base.join(decided, "seq", "left").drop("_stored_keys", "_stored")
-        decided = decided.select("seq", "accepted")
+        chunking = plan_chunks(cmds, "seq")
+    claims = stored(_claims(users, cmds, max_id), "people-claims")
+    create = F.col("op") == "create"
+    made = cmds.where(create & F.col("static_ok")).select("seq")
+    later_ids = not cmds.where(~create & (F.col("id") > max_id)).isEmpty()
+    while True:
+        born = stored(prefix_scan(made, [], "seq", {"_n": F.lit(1).cast("bigint")}, SUM, chunking).select(
+            (F.col("_n") + (max_id + 1)).alias("id"), F.col("seq").alias("born")), "people-born")
+        c = cmds.join(born, "id", "left").withColumn(
+            "exists", create | F.coalesce("_stored", F.col("born") < F.col("seq"), F.lit(False)))
+        # Creates are known by their seq, so that commands on the new person join them.
+        there = claims.join(born, "id", "left").withColumn("person", F.when(F.col("born").isNotNull(), -1 - F.col("born")).otherwise(F.col("id")))
+        there = there.join(c.where("not exists").select("seq"), "seq", "left_anti")
+        verdicts = _contested(stored(there.select("seq", "person", "email", "document"), "people-claims"), chunking, group_rows)
+        c = c.join(verdicts, "seq", "left").withColumn(
+            "accepted", F.col("static_ok") & F.col("exists") & F.coalesce("accepted", F.lit(True)))
+        c = stored(c.drop("born", "_stored"), "people-decisions")
+        now = c.where(create & F.col("accepted")).select("seq")
+        wrong = now.count() != made.count() or not now.join(made, "seq", "left_anti").isEmpty()
+        made = now
+        if not (wrong and later_ids):
+            break
+    if wrong:  # no command names a created person, so only their numbers are left to correct
+        born = prefix_scan(made, [], "seq", {"_n": F.lit(1).cast("bigint")}, SUM, chunking).select(
+            (F.col("_n") + (max_id + 1)).alias("id"), F.col("seq").alias("born"))
+    new = born.select(F.col("born").alias("seq"), F.col("id").alias("_new"))
+    return c.join(new, "seq", "left").withColumn("target", F.when(~create, F.col("id")).when(F.col("accepted"), F.col("_new"))).drop("_new")
 
 
 def user_outcomes(decided: DataFrame) -> DataFrame:
