@@ -183,7 +183,8 @@ def read_token_files(spark: SparkSession, path: str, columns: tuple[str | Column
                         ["path", "doc_id", "at", "token_ids"])
                     before += edge[-1]
 
-    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    number = F.regexp_extract("path", r"/part-(\d+)[^/]*\z", 1).cast("bigint")  # names do not sort beyond 100,000 files
+    earlier = Window.orderBy(number, "path").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     begins = files.mapInArrow(totals, "path string, ids bigint").select(
         "path", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("begin"))
     docs = files.mapInArrow(decode, "path string, doc_id bigint, at bigint, token_ids binary").select(

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from taskspark.llm.columns import with_text_columns
 
 TRAINING_DOCUMENTS = 20_000
-MIN_TERM_DOCUMENTS = 4
+MIN_TERM_DOCUMENTS = (2, 4)  # of few toxic documents, and of TOXIC_PER_DOCUMENT times as many or more
+TOXIC_PER_DOCUMENT = 20
 MIN_WEIGHT = 3.0
 TERM_LETTERS = (4, 16)
 MIN_EXCEPTION_DOCUMENTS = 3
@@ -98,7 +99,9 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         return Lexicon()
     counts = _document_counts(rows, _beginnings)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    found = {term: (n, w) for term, n, w in counts.where(F.col("toxic") >= MIN_TERM_DOCUMENTS)
+    low, high = MIN_TERM_DOCUMENTS
+    least = min(high, max(low, toxic // TOXIC_PER_DOCUMENT))
+    found = {term: (n, w) for term, n, w in counts.where(F.col("toxic") >= least)
              .select("term", "toxic", weight.alias("weight")).where(F.col("weight") >= MIN_WEIGHT).collect()}
     places = {term: i for i, term in enumerate(found)}
 
@@ -107,7 +110,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
                          pa.list_(pa.int32()))]
 
     of_toxic = with_text_columns(rows.where("toxic = 1"), "held array<int>", held, keep=[]).collect()
-    lexicon = Lexicon(_covering_terms(found, [r.held for r in of_toxic]))
+    lexicon = Lexicon(_covering_terms(found, [r.held for r in of_toxic], least))
 
     automaton = lexicon.automaton
     phrases = _document_counts(rows, lambda folded: _phrases(folded, automaton()))
@@ -151,12 +154,13 @@ def _phrases(folded: str, automaton: ahocorasick.Automaton) -> set[str]:
     return {p for p in found if " " in p}
 
 
-def _covering_terms(found: dict[str, tuple[int, float]], documents: list[list[int]]) -> dict[str, float]:
+def _covering_terms(found: dict[str, tuple[int, float]], documents: list[list[int]], least: int) -> dict[str, float]:
     """Fewest terms, most common first, that leave hardly a toxic document without three of them.
 
     Words that toxic documents share only because they are copies of one text
     are left out that way.  ``documents`` holds the places in ``found`` of each
-    toxic document's terms.  Of beginnings equally common the longest counts.
+    toxic document's terms; a term must add to ``least`` of them.  Of beginnings
+    equally common the longest counts.
     """
     terms, holders = list(found), defaultdict(list)
     for number, held in enumerate(documents):
@@ -166,7 +170,7 @@ def _covering_terms(found: dict[str, tuple[int, float]], documents: list[list[in
     covered, kept = Counter(), {}
     while open_count:
         best = max(open_count, key=lambda i: (open_count[i], len(terms[i]), terms[i]))
-        if open_count[best] < MIN_TERM_DOCUMENTS:
+        if open_count[best] < least:
             break
         kept[terms[best]] = found[terms[best]][1]
         for number in holders[best]:

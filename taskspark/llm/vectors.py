@@ -4,7 +4,8 @@ Each tree splits the vectors again and again at the middle of a random
 projection.  Vectors near a split go to both sides, so close pairs seldom part;
 several trees make up for the rest.  Vectors are compared within leaves, and
 links are verified by their cosine in double precision.  Split points come from
-a bounded sample; every vector is placed in the trees.
+a bounded sample; every vector is placed in the trees.  Equal vectors, which no
+split can part, go through the trees as one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from taskspark.llm.components import deal_out, merge_roots, whole_runs
 from taskspark.plans.components import connected_components
-from taskspark.session import ensure_checkpoint_dir
+from taskspark.session import ensure_checkpoint_dir, stored
 
 MIN_COSINE = 0.98
 TREES = 4
@@ -29,7 +30,7 @@ SAMPLE_ROWS = 20_000
 MIN_NODE_SAMPLE = 16
 SPILL = 1.2
 
-PLACED = "leaf bigint, code bigint, codes binary, vec_id bigint, vector binary"
+PLACED = "leaf bigint, code bigint, codes binary, vec_id bigint, copies bigint, vector binary"
 
 
 class Forest:
@@ -76,7 +77,7 @@ def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
 
 
 def _links_in_leaf(leaf: pa.Table, size: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links that this leaf is the first to find: count for each row, and smallest linked row."""
+    """Links that this leaf is the first to find: linked vectors of each row, copies included, and smallest linked row."""
     vectors = _matrix(leaf["vector"], size)
     norm = np.linalg.norm(vectors, axis=1)
     links = (vectors @ vectors.T) / np.outer(norm, norm) >= min_cosine
@@ -93,7 +94,7 @@ def _links_in_leaf(leaf: pa.Table, size: int, min_cosine: float) -> tuple[np.nda
         shares = np.zeros((len(held), len(known)), np.float32)
         shares[row[earlier], column] = 1
         links &= shares @ shares.T == 0
-    return links.sum(axis=1), merge_roots(np.arange(len(held)), *np.nonzero(np.triu(links)))
+    return links @ np.asarray(leaf["copies"]), merge_roots(np.arange(len(held)), *np.nonzero(np.triu(links)))
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, trees: int = TREES) -> DataFrame:
@@ -112,16 +113,24 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, trees: int
     finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(values, lambda x: x != 0)
     usable = (vectors.where("vec_id is not null and label is not null").where(finite)
               .select(F.col("vec_id").cast("bigint").alias("vec_id"), values.alias("v"), "label"))
+    distinct = usable.groupBy("label", "v").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+    distinct = stored(distinct, "distinct-vectors")
     found = None
-    for size, rows in usable.groupBy(F.size("v").alias("size"), "label").count().groupBy("size").agg(F.max("count")).collect():
-        links = _links_of_size(usable.where(F.size("v") == size), size, rows, min_cosine, trees)
+    for size, rows in distinct.groupBy(F.size("v").alias("size"), "label").count().groupBy("size").agg(F.max("count")).collect():
+        links = _links_of_size(distinct.where(F.size("v") == size), size, rows, min_cosine, trees)
         found = links if found is None else found.union(links)
     ids = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"))
     if found is None:
         found = ids.limit(0).selectExpr("vec_id", "0L n", "vec_id root")
     found = found.checkpoint()
-    count = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    groups = connected_components(found.selectExpr("vec_id a", "root b")).withColumnRenamed("node", "vec_id")
+    copied = distinct.where("copies > 1").select("label", "v", F.col("vec_id").alias("first"), "copies")
+    copied = stored(usable.join(copied, ["label", "v"]).select("vec_id", "first", F.col("copies") - 1), "copied-vectors").toDF("vec_id", "first", "others")
+    count = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n").alias("n"))
+    alone = count.join(copied.select("first").distinct(), "first", "left_anti").toDF("vec_id", "n_links")
+    count = alone.unionByName(copied.join(count, "first", "left").select("vec_id", (F.coalesce("n", F.lit(0)) + F.col("others")).alias("n_links")))
+    count = count.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    links = found.selectExpr("vec_id a", "root b").union(copied.select("vec_id", "first"))
+    groups = connected_components(links).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")
     return ids.join(count, "vec_id", "left").join(groups, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
@@ -143,10 +152,10 @@ def _links_of_size(rows: DataFrame, size: int, largest: int, min_cosine: float,
             codes = [x.tobytes() for x in np.split(code, np.searchsorted(row, np.arange(1, len(vectors))))]
             yield pa.RecordBatch.from_arrays([
                 batch["label_hash"].take(row), pa.array(code), pa.array(codes, pa.binary()).take(row),
-                batch["vec_id"].take(row), pa.array([x.tobytes() for x in vectors], pa.binary()).take(row)],
-                ["leaf", "code", "codes", "vec_id", "vector"])
+                batch["vec_id"].take(row), batch["copies"].take(row), pa.array([x.tobytes() for x in vectors], pa.binary()).take(row)],
+                ["leaf", "code", "codes", "vec_id", "copies", "vector"])
 
-    placed = rows.select("vec_id", "v", F.xxhash64("label").alias("label_hash")).mapInArrow(place, PLACED)
+    placed = rows.select("vec_id", "copies", "v", F.xxhash64("label").alias("label_hash")).mapInArrow(place, PLACED)
     placed = placed.withColumn("leaf", F.xxhash64("leaf", "code"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

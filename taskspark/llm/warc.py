@@ -104,7 +104,9 @@ class WarcReader(DataSourceReader):
         return [ArchiveFile(prefix + x.path) for x in store.get_file_info(fs.FileSelector(path))
                 if x.is_file and x.size and x.base_name[0] not in "._"]
 
-    def read(self, partition: ArchiveFile) -> Iterator[tuple]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[tuple]:
+        if partition is None:  # Spark's way to read a source without partitions
+            return
         store, path = fs.FileSystem.from_uri(partition.path)
         with io.BufferedReader(store.open_input_file(path), 1 << 20) as stream:
             while head := _headers(stream):
