@@ -16,34 +16,48 @@ from taskspark.session import run_dir
 TOXIC_SCORE = 0.7
 
 
+def _plain(docs: DataFrame) -> DataFrame:
+    """``docs`` with names for all columns but doc_id and text that no operator uses itself."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)])
+
+
+def _named(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that an operator made of ``_plain(docs)``."""
+    return found.select(_plain(docs).columns).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with a toxicity score under TOXIC_SCORE, learned from the labels in ``root``."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     labelled = toxicity.training_rows(spark.read.parquet(f"{root}/documents.parquet"), labels)
-    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(labelled))
-    return scored.where(F.col("score") < TOXIC_SCORE).select(docs.columns)
+    scored = toxicity.score_toxicity(_plain(docs), toxicity.learn_lexicon(labelled))
+    return _named(scored.where(F.col("score") < TOXIC_SCORE), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest doc_id."""
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    others = simhash.near_duplicates(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds; those left without words go."""
-    keep = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = passages.remove_repeated_passages(docs, keep=tuple(keep))
+    """Documents without the passages that an earlier one holds; those left without words go.
+
+    ``n_chars``, if there is such a column, is counted anew for texts that were cut.
+    """
+    plain = _plain(docs)
+    cut = passages.remove_repeated_passages(plain, keep=tuple(c for c in plain.columns if c not in ("doc_id", "text")))
     cut = cut.where("n_removed = 0 or n_removed < n_words")
-    if "n_chars" in keep:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return cut.select(docs.columns)
+    if "n_chars" in docs.columns:
+        count = plain.columns[docs.columns.index("n_chars")]
+        cut = cut.withColumn(count, F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(count)).cast("long"))
+    return _named(cut, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no window of the benchmark in ``root``."""
-    found = contamination.find_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.where(F.size("hits") == 0).select(docs.columns)
+    found = contamination.find_benchmark_passages(_plain(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return _named(found.where(F.size("hits") == 0), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
