@@ -2,8 +2,9 @@
 
 All keys under which a rule could be listed for a URL (each parent domain with
 each listed length of path) are looked up in a blocked Bloom filter: one 64-bit
-word for each block, in which a key sets a few bits.  Only URLs with a possible
-hit go on to an exact hash join, which removes false positives.  Everything runs
+word for each block, in which a key sets a few bits.  The filter is a table that
+keys meet by the number of their block.  Only URLs with a possible hit go on to an
+exact hash join, which removes false positives.  Everything runs
 as DataFrame expressions.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 BITS_PER_RULE = 16
 BITS_PER_KEY = 4
-MAX_FILTER_WORDS = 1 << 20
+BROADCAST_WORDS = 1 << 20  # a filter of up to 16 MB goes to all tasks, a larger one is joined
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -44,12 +45,11 @@ def _bits(key: Column) -> Column:
     return mask
 
 
-def _filter_words(keys: DataFrame, words: int) -> Column:
-    """The filter as one array, at most MAX_FILTER_WORDS long, for all tasks."""
+def _filter_words(keys: DataFrame, words: int) -> DataFrame:
+    """(word, held): the filter's blocks that have bits."""
     held = keys.select(_word(F.col("key"), words).alias("word"), _bits(F.col("key")).alias("bits"))
-    empty = keys.sparkSession.range(words).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
-    filled = held.union(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    return filled.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"])).scalar()
+    held = held.groupBy("word").agg(F.bit_or("bits").alias("held"))
+    return F.broadcast(held) if words <= BROADCAST_WORDS else held
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -68,7 +68,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     listed = rules.where("host != ''").select(
         "host", F.coalesce("path", F.lit("")).alias("path"), "verdict").withColumn("key", F.concat_ws("\n", "host", "path"))
     count, lengths = listed.agg(F.count("*"), F.sort_array(F.collect_set(F.length("path")))).first()
-    words = min(MAX_FILTER_WORDS, max(1, count * BITS_PER_RULE // 64))
+    words = max(1, count * BITS_PER_RULE // 64)
 
     judged = pages.drop("rule", "verdict").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     labels = F.split("host", "\\.")
@@ -77,14 +77,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     starts = F.transform(F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path")),
                          lambda n: F.substring(F.col("path"), F.lit(1), n))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda s: F.concat_ws("\n", d, s))))
-    held = _filter_words(listed, words)
-    possible = F.filter("keys", lambda k: F.get("held", _word(k, words)).bitwiseAND(_bits(k)) == _bits(k))
-
-    urls = judged.select("host", "path").distinct().select("host", "path", keys.alias("keys"), held.alias("held"))
-    hits = urls.select("host", "path", F.explode(possible).alias("key"))
+    urls = judged.select("host", "path").distinct().select("host", "path", F.explode(keys).alias("key"))
+    hits = (urls.withColumns({"word": _word(F.col("key"), words), "bits": _bits(F.col("key"))})
+            .join(_filter_words(listed, words), "word").where(F.col("held").bitwiseAND(F.col("bits")) == F.col("bits")))
     name = F.concat("host", F.when(F.col("path") == "", "/").otherwise(F.col("path")))
     exact = listed.select("key", name.alias("rule"), "verdict", F.length("host").alias("host_length"))
-    best = (hits.join(exact, "key").groupBy("host", "path")
+    best = (hits.select("host", "path", "key").join(exact, "key").groupBy("host", "path")
             .agg(F.min(F.struct(-F.length("rule"), -F.col("host_length"), "verdict", "rule")).alias("best"))
             .select("host", "path", "best.rule", "best.verdict"))
     order = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
