@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskspark.llm.columns import with_text_columns
+from taskspark.session import stored
 
 WINDOW_WORDS = 10
 BLOCK_CHARS = 16_000_000
@@ -109,7 +110,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     ``hits`` are the stretches of words (start, end) that lie in an occurrence
     of any window of ``benchmark`` (item_id, text), ``items`` the ids of the
     items whose windows occur, in order.  Documents are searched whole, against
-    one bounded block of items after the other.
+    one bounded block of items after the other.  What a block finds is written
+    before the next one is sent out, so that tasks never hold more than one.
 
     Null and empty texts have no words and no hits; null and empty items have no
     windows.  An item without id marks words but is not listed.  Items that
@@ -120,10 +122,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     carried = [*keep, *[c for c in ["text"] if c not in keep]]  # each block searches the texts again
     blocks = 0
     for items in _item_blocks(benchmark):
+        if blocks:
+            found = stored(found, "benchmark-passages")
+            index.destroy()
         windows = _windows(items, window_words)
         counts = _word_counts(docs, frozenset(w for window in windows for w in window.split())) if windows else Counter()
-        found = _mark(found, spark.sparkContext.broadcast((_prefix_index(windows, counts), windows)),
-                      carried, earlier=blocks > 0)
+        index = spark.sparkContext.broadcast((_prefix_index(windows, counts), windows))
+        found = _mark(found, index, carried, earlier=blocks > 0)
         blocks += 1
     if not blocks:
         found = _mark(docs, spark.sparkContext.broadcast(({}, {})), keep, earlier=False)
