@@ -7,7 +7,7 @@ length are hashed at the places of a difference cover: places modulo 7 in
 {1, 2, 4}, whose differences give every shift.  Two equal passages, however they
 are aligned, share such an anchor at the same distance from their starts.  Only
 passages around an anchor that occurs twice are extended to their full length
-and compared.
+and compared, by digests of 128 bits.
 
 Documents are dealt into blocks by ranges of doc_id.  A block sends each anchor
 or passage once, however often its documents repeat it, so that a passage found
@@ -44,8 +44,22 @@ def _window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     total = np.zeros(n, np.uint64)
     for i, factor in enumerate(_factors(size)):
         total += words[i:i + n] * factor
-    total ^= total >> np.uint64(32)
-    return total * np.uint64(0x9E3779B97F4A7C15)
+    return _mixed(total, 32)
+
+
+def _mixed(values: np.ndarray, shift: int) -> np.ndarray:
+    return (values ^ values >> np.uint64(shift)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _first_equal(rows: np.ndarray) -> np.ndarray:
+    """For each row, the place of the first one that equals it."""
+    order = np.lexsort(rows.T)
+    rows = rows[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
+    first = np.empty(len(rows), np.int64)
+    first[order] = order[new][np.cumsum(new) - 1]
+    return first
 
 
 class Block:
@@ -62,41 +76,53 @@ class Block:
         place = np.arange(len(flat))
         self.left = self.end[self.doc] - place
         self.starts = np.flatnonzero(self.left >= window)
+        self.flat = flat
         self.hashes = _window_hashes(flat, window)[self.starts]
         short = window - PERIOD + 1
         within = (place - (self.end - self.size)[self.doc]) % PERIOD
         self.anchors = np.flatnonzero((self.left >= short) & np.isin(within, COVER))
         self.anchor_hashes = _window_hashes(flat, short)[self.anchors]
 
+    def digests(self, which: np.ndarray) -> np.ndarray:
+        """128-bit digests of the chosen windows: their hashes, and others made of remixed words."""
+        others = _window_hashes(_mixed(self.flat, 29), self.window)[self.starts[which]]
+        return np.stack([self.hashes[which], others], axis=1)
+
     def candidates(self, shared: np.ndarray) -> np.ndarray:
-        """Hashes of the windows around an anchor in ``shared`` or held twice in this block."""
+        """Digests of the windows around an anchor in ``shared`` or held twice in this block."""
         values, count = np.unique(self.anchor_hashes, return_counts=True)
         live = np.isin(self.anchor_hashes, np.union1d(values[count > 1], shared))
         seen = np.zeros(len(self.doc) + self.window + 1, np.int64)
         seen[self.anchors[live] + 1] = 1
         seen = np.cumsum(seen)
-        return self.hashes[seen[self.starts + PERIOD] > seen[self.starts]]
+        return self.digests(np.flatnonzero(seen[self.starts + PERIOD] > seen[self.starts]))
 
     def repeated(self, earlier: np.ndarray) -> np.ndarray:
         """Which words lie in a window that is in ``earlier`` or in an earlier document of this block."""
-        ids = self.table["doc_id"].to_numpy()
-        _, first, same = np.unique(self.hashes, return_index=True, return_inverse=True)
-        own = ids[self.doc[self.starts]]
-        repeats = (own[first][same] < own) | np.isin(self.hashes, earlier)
+        values, count = np.unique(self.hashes, return_counts=True)
+        live = np.flatnonzero(np.isin(self.hashes, np.union1d(values[count > 1], earlier[:, 0])))
+        first = _first_equal(np.concatenate([earlier, self.digests(live)]))[len(earlier):] - len(earlier)
+        own = self.table["doc_id"].to_numpy()[self.doc[self.starts[live]]]
+        repeats = live[(first < 0) | (own[np.maximum(first, 0)] < own)]
         edge = np.zeros(len(self.doc) + 1, np.int64)
         np.add.at(edge, self.starts[repeats], 1)
         np.add.at(edge, self.starts[repeats] + self.window, -1)
         return np.cumsum(edge)[:-1] > 0
 
 
-def _received(replies: pa.Table) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in replies["hashes"]] or [np.zeros(0, np.uint64)])
+def _unpacked(hashes: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    """Rows of ``width`` 64-bit numbers from each value."""
+    return [np.frombuffer(x.as_py(), np.uint64).reshape(-1, width) for x in hashes]
+
+
+def _received(replies: pa.Table, width: int) -> np.ndarray:
+    return np.concatenate([np.zeros((0, width), np.uint64), *_unpacked(replies["hashes"], width)])
 
 
 def _send(block: int, hashes: np.ndarray, buckets: int) -> pa.Table:
     """One row for each bucket of hashes, each hash once."""
-    hashes = np.unique(hashes)
-    bucket = hashes % np.uint64(buckets)
+    hashes = hashes[_first_equal(hashes) == np.arange(len(hashes))]
+    bucket = hashes[:, 0] % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     hashes, bucket = hashes[order], bucket[order]
     to, at = np.unique(bucket, return_index=True)
@@ -104,14 +130,14 @@ def _send(block: int, hashes: np.ndarray, buckets: int) -> pa.Table:
                      "hashes": pa.array([x.tobytes() for x in np.split(hashes, at[1:])] if len(to) else [], pa.binary())})
 
 
-def _reply(sent: pa.Table, later_only: bool) -> pa.Table:
+def _reply(sent: pa.Table, width: int, later_only: bool) -> pa.Table:
     """For each block, which of its hashes another block (or only a lower one) also sent."""
     sent = sent.sort_by("block")
-    parts = [np.frombuffer(x.as_py(), np.uint64) for x in sent["hashes"]]
+    parts = _unpacked(sent["hashes"], width)
     hashes = np.concatenate(parts)
     owner = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-    _, first, same, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    tell = first[same] < np.arange(len(hashes)) if later_only else count[same] > 1
+    first = _first_equal(hashes)
+    tell = first < np.arange(len(hashes)) if later_only else np.bincount(first)[first] > 1
     edge = np.searchsorted(owner[tell], np.arange(1, len(parts)))
     return pa.table({"block": sent["block"], "hashes": pa.array([x.tobytes() for x in np.split(hashes[tell], edge)], pa.binary())})
 
@@ -145,7 +171,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     Words are split at ASCII white space.  Null texts have no words and stay
     null.  Rows with a null doc_id stay whole and remove nothing.  Rows that
     share a doc_id do not remove each other's words.  ``keep`` may not name one
-    of the result's own columns.  Windows are compared by 64-bit hashes.
+    of the result's own columns.
     """
     if window_words < PERIOD + 1:
         raise ValueError(f"a window needs {PERIOD + 1} words or more")
@@ -157,17 +183,17 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     def anchors(key, table):
         block = key[0].as_py()
         found = Block(table, window_words).anchor_hashes if block >= 0 else np.zeros(0, np.uint64)
-        return _send(block, found, blocks)
+        return _send(block, found[:, None], blocks)
 
     def windows(key, table, shared):
         block = key[0].as_py()
         if block < 0 or not table.num_rows:
-            return _send(block, np.zeros(0, np.uint64), blocks)
-        return _send(block, Block(table, window_words).candidates(_received(shared)), blocks)
+            return _send(block, np.zeros((0, 2), np.uint64), blocks)
+        return _send(block, Block(table, window_words).candidates(_received(shared, 1)[:, 0]), blocks)
 
     def remove(key, table, earlier):
         found = Block(table, window_words)
-        gone = found.repeated(_received(earlier)) if key[0].as_py() >= 0 else np.zeros(len(found.doc), bool)
+        gone = found.repeated(_received(earlier, 2)) if key[0].as_py() >= 0 else np.zeros(len(found.doc), bool)
         total = np.append(0, np.cumsum(gone))
         removed = total[found.end] - total[found.end - found.size]
         texts = found.table["text"].to_pylist()
@@ -179,9 +205,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
 
     reply = "block bigint, hashes binary"
     shared = (by_block.applyInArrow(anchors, SENT).groupBy("bucket")
-              .applyInArrow(lambda sent: _reply(sent, later_only=False), reply))
+              .applyInArrow(lambda sent: _reply(sent, 1, later_only=False), reply))
     earlier = (by_block.cogroup(shared.groupBy("block")).applyInArrow(windows, SENT).groupBy("bucket")
-               .applyInArrow(lambda sent: _reply(sent, later_only=True), reply))
+               .applyInArrow(lambda sent: _reply(sent, 2, later_only=True), reply))
     result = StructType([rows.schema["doc_id"], rows.schema["text"]]).add("n_words", "long").add("n_removed", "long")
     done = by_block.cogroup(earlier.groupBy("block")).applyInArrow(
         remove, StructType(result.fields + [StructField("kept", rows.schema["kept"].dataType)]))

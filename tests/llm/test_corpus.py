@@ -8,6 +8,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,16 @@ def test_repeated_passages(docs, empty, texts):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_with_equal_hashes_are_told_apart():
+    """Only the second half of the digests differs once the first is reduced to three values."""
+    texts = pa.table({"doc_id": [1, 2, 3], "text": ["a b c d e f g h i j k l m n", "x b c d e f g h i j k l m n",
+                                                    "o p q r s t u v w x y z 1 2 3 4"]})
+    block = passages.Block(texts, 13)
+    block.hashes %= np.uint64(3)
+    for earlier in (np.zeros((0, 2), np.uint64), np.array([[0, 5], [1, 5], [2, 5]], np.uint64)):
+        assert block.repeated(earlier).tolist() == [False] * 15 + [True] * 13 + [False] * 16
+
+
 def test_passages_without_doc_id_stay(spark):
     text = " ".join(map(str, range(20)))
     found = passages.remove_repeated_passages(spark.createDataFrame([(None, text), (None, text), (3, text)], "doc_id bigint, text string"))
@@ -217,6 +228,25 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == 8
 
 
+def test_url_rules_against_direct_search(spark, monkeypatch):
+    """Made-up rules and URLs; the filter is sent to all tasks, then joined."""
+    rng = random.Random(11)
+    host = lambda: ".".join(rng.choice("abc") for _ in range(rng.randint(1, 4)))
+    path = lambda: "".join(rng.choice(["/", "x", "y"]) for _ in range(rng.randint(0, 4)))
+    listed = {(host(), "/" + path() if rng.random() < 0.7 else ""): rng.choice(["allow", "block"]) for _ in range(60)}
+    urls = [f"http://{host()}/{path()}" for _ in range(400)]
+    rules = spark.createDataFrame([(h, p, v) for (h, p), v in listed.items()], "host string, path string, verdict string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    for words in (url_rules.BROADCAST_WORDS, 0):
+        monkeypatch.setattr(url_rules, "BROADCAST_WORDS", words)
+        got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules, default="none").collect()}
+        for i, url in enumerate(urls):
+            h, _, p = url[7:].partition("/")
+            fits = [(-len(a + (b or "/")), -len(a), v, a + (b or "/")) for (a, b), v in listed.items()
+                    if (h == a or h.endswith("." + a)) and ("/" + p).startswith(b)]
+            assert got[i] == ((min(fits)[3], min(fits)[2]) if fits else (None, "none")), url
+
+
 def test_warc_round_trip(spark):
     pages = [(1, "http://a/\r\nx", "héllo\r\n\r\nWARC/1.1"), (2, None, "same"), (5, "http://b", "same"), (3, "", "same"),
              (4, "http://c", None), (6, "http://d", ""), (None, "http://e", "same")]
