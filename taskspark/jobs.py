@@ -13,13 +13,14 @@ the key the sample access logs are signed with.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (access, api_log, creates, dashboard, durations, history, integrity, logins, people, reads, replay,
-                        reports, task_changes, user_changes)
+from .operators import (access, api_log, creates, dashboard, durations, history, integrity, logins, people, pseudonyms, reads,
+                        replay, reports, task_changes, user_changes)
 from .session import run_dir, stored
 from .sources import schema, sinks
 from .sources.buckets import BucketedTables
@@ -507,6 +508,20 @@ def merge_duplicate_people(spark: SparkSession, root: str, out: str | None = Non
     return report
 
 
+def pseudonymise_people(spark: SparkSession, root: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Write copies of the people table, their commands and logins that do not tell who anyone is.
+
+    Without a ``secret``, here or in the setting ``taskspark.pseudonym.secret``, each run
+    takes a new one that nobody knows, so its pseudonyms match no other run's.
+    """
+    secret = secret or spark.conf.get("taskspark.pseudonym.secret", None) or secrets.token_hex(32)
+    names = ("users", "user_commands", "login_attempts")
+    out = out or run_dir(spark, "pseudonymise_people")
+    for name, copy in zip(names, pseudonyms.pseudonymise_people(*[_t(spark, root, n) for n in names], secret)):
+        sinks.write_table(copy, f"{out}/{name}.parquet")
+    return _t(spark, out, "users")
+
+
 def reassign_stranded_tasks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Open tasks without an active owner, and the student who gets each; writes the new task table."""
     tasks = _t(spark, root, "tasks")
