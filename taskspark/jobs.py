@@ -632,7 +632,7 @@ def stream_user_commands(spark: SparkSession, root: str, out: str | None = None)
     users = _t(spark, root, "users")
     out = out or run_dir(spark, "stream_user_commands")
     streams.run_to_end(streams.start_user_commands(spark, root, users, out))
-    return streams.SnapshotStore(spark, f"{out}/users", initial=users).latest()
+    return streams.current_users(spark, out, users)
 
 
 def stream_task_creates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

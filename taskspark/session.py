@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings the jobs are tuned for.  AQE re-plans joins from runtime sizes and
 # splits skewed join partitions (one task takes a tenth of the command log);
 # the broadcast threshold is the only way a side gets broadcast, so every
-# broadcast is behind Spark's own size check.
+# broadcast is behind Spark's own size check.  Streams remember each seq they have
+# seen, so that state is kept on disk and not on the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

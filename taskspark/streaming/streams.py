@@ -10,18 +10,19 @@ text, the first delete and so on) is stored beside the task table and merged wit
 each batch, so that a late command takes effect at its own place.  Only the buckets of
 tasks that a batch names are written again.
 
-People commands keep the people table as their state: each micro-batch reads the
-snapshot committed by the previous batch, applies the batch with the operator of
-the batch job, and writes a new snapshot under its own batch id followed by a
-commit marker.  Commands at or below the committed high-water seq are skipped as
-repeated deliveries, so this log must arrive in order.  In both cases a retried
-batch writes the same again from the same input.
+People commands keep the people table as their state: each micro-batch reads a
+snapshot of an earlier batch, applies commands with the operator of the batch job,
+and writes a new snapshot under its own batch id followed by a commit marker.
+Whether a command is accepted depends on all before it, so one that arrives late
+goes back to the newest snapshot from before its place and applies what was taken
+since again.  While the log arrives in order, that is the last snapshot and only the
+new commands.  In both cases a retried batch writes the same again from the same input.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import _parse_datatype_string
@@ -35,7 +36,8 @@ from ..sources.buckets import BucketedTables, State
 from ..sources.tables import read_stream
 
 
-MARKER = "batch_id bigint, has_table boolean, hwm bigint"
+MARKER = "batch_id bigint, has_table boolean, hwm bigint, low bigint"
+USER_OUTCOMES = "seq bigint, op string, code int, id bigint"
 OUTCOMES = "seq bigint, code int, created int"
 CREATED = ("seq bigint, pos int, title string, description string, status string, userId bigint, "
            "createdAt timestamp_ntz")
@@ -117,8 +119,14 @@ class SnapshotStore:
                 raise
             return self.spark.createDataFrame([], MARKER)
 
-    def latest_before(self, batch_id: int):
-        m = self.commits().where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+    def latest_before(self, batch_id: int, seq: int | None = None):
+        """The newest snapshot before ``batch_id``; with ``seq``, the newest that holds all
+        commands up to its own last one, and none from ``seq`` on."""
+        done = self.commits().where(F.col("batch_id") < batch_id)
+        if seq is not None:
+            since = Window.orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
+            done = done.withColumn("_next", F.least(F.min("low").over(since), F.lit(seq))).where("hwm < _next").drop("_next")
+        m = done.orderBy(F.desc("batch_id")).first()
         if m is None:
             return None if self.initial is None else _Snapshot(self.initial, dict(self.initial_meta))
         data = self.spark.read.parquet(f"{self.path}/batch={m['batch_id']}") if m["has_table"] else None
@@ -132,7 +140,7 @@ class SnapshotStore:
         """Write the batch's table (if any), then publish it with a marker."""
         if table is not None:
             sinks.write_table(table, f"{self.path}/batch={batch_id}")
-        marker = self.spark.createDataFrame([(int(batch_id), table is not None, meta.get("hwm"))], MARKER)
+        marker = self.spark.createDataFrame([(int(batch_id), table is not None, meta.get("hwm"), meta.get("low"))], MARKER)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{batch_id}")
 
 
@@ -141,17 +149,6 @@ class _Snapshot:
         self.data, self.meta = data, meta
 
 
-def _fresh(batch: DataFrame, meta: dict) -> DataFrame:
-    hwm = meta.get("hwm")
-    return batch if hwm is None else batch.where(F.col("seq") > F.lit(int(hwm)))
-
-
-def _hwm(batch: DataFrame, meta: dict):
-    top = batch.agg(F.max("seq")).first()[0]
-    old = meta.get("hwm")
-    return old if top is None else (top if old is None else max(top, old))
-
-
 def start_task_commands(spark: SparkSession, source: str, tasks: DataFrame, users: DataFrame, out: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the task table and its dashboard current as task commands arrive, in any order.
@@ -192,22 +189,53 @@ def current_tasks(spark: SparkSession, out: str, tasks: DataFrame) -> DataFrame:
 
 def start_user_commands(spark: SparkSession, source: str, users: DataFrame, out: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Apply people commands as they arrive; the people table is the state."""
+    """Apply people commands as they arrive, in any order; the people table is the state.
+
+    A late create moves the ids of people whom later commands created, as they
+    are numbered in seq order.  ``users`` must stay as it was when the stream first
+    started; see ``current_users`` and ``user_command_outcomes`` for the results.
+    """
     log = read_stream(spark, source, "user_commands", files_per_batch)
-    table = SnapshotStore(spark, f"{out}/users", initial=users.select(*schema.USER_COLUMNS))
-    outcomes = f"{out}/outcomes"
+    table = _people(spark, out, users)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest_before(batch_id)
-        cmds = _fresh(batch, prev.meta)
-        decided = user_changes.decide_user_commands(prev.data, cmds)
-        sinks.write_table(user_changes.user_outcomes(decided), f"{outcomes}/batch={batch_id}")
-        table.commit(batch_id, user_changes.final_users(prev.data, decided), {"hwm": _hwm(batch, prev.meta)})
+        taken = _published(table, f"{out}/commands", schema.USER_COMMANDS.toDDL(), batch_id).drop("batch")
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        before = table.latest_before(batch_id)
+        last, new = before.meta.get("hwm"), batch.dropDuplicates(["seq"])
+        if None not in (low, last) and low <= last:  # late ones, repeated ones or both
+            new = stored(new.join(taken.where(F.col("seq") >= low).select("seq"), "seq", "left_anti"), "late-commands")
+            low = new.agg(F.min("seq")).first()[0]
+            before = table.latest_before(batch_id, low)
+        sinks.write_table(new.select(*schema.USER_COMMANDS.names), f"{out}/commands/batch={batch_id}")
+        start = before.meta.get("hwm")
+        if start != last:
+            new = new.unionByName(taken if start is None else taken.where(F.col("seq") > start))
+        decided = user_changes.decide_user_commands(before.data, new)
+        sinks.write_table(user_changes.user_outcomes(decided), f"{out}/outcomes/batch={batch_id}")
+        top = max((x for x in (last, high) if x is not None), default=None)
+        table.commit(batch_id, user_changes.final_users(before.data, decided), {"hwm": top, "low": low})
 
     w = log.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out}/_checkpoint")
     return _trigger(w, available_now).start()
 
 
+def _people(spark: SparkSession, out: str, users: DataFrame) -> SnapshotStore:
+    return SnapshotStore(spark, f"{out}/users", initial=users.select(*schema.USER_COLUMNS))
+
+
+def current_users(spark: SparkSession, out: str, users: DataFrame) -> DataFrame:
+    """The people table as the last finished batch left it."""
+    return _people(spark, out, users).latest()
+
+
+def user_command_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """The outcome of every command taken so far, as decided last."""
+    found = _published(SnapshotStore(spark, f"{out}/users"), f"{out}/outcomes", USER_OUTCOMES)
+    last = found.groupBy("seq").agg(F.max(F.struct("batch", "op", "code", "id")).alias("last"))
+    return last.select("seq", "last.op", "last.code", "last.id")
+
+
 def start_task_creates(spark: SparkSession, source: str, tasks: DataFrame, users: DataFrame, out: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Create tasks from bodies as they arrive, in any order; see ``created_tasks`` for the result."""
@@ -227,12 +255,11 @@ def start_task_creates(spark: SparkSession, source: str, tasks: DataFrame, users
 
 
 def _published(store: SnapshotStore, path: str, columns: str, before: int = 1 << 62) -> DataFrame:
-    """Rows that published batches up to ``before`` appended below ``path``."""
+    """Rows that published batches before ``before`` appended below ``path``, with their ``batch``."""
     done = store.commits().where(F.col("batch_id") < before).select(F.col("batch_id").alias("batch"))
     if done.isEmpty():
-        return store.spark.createDataFrame([], columns)
-    rows = store.spark.read.schema(columns + ", batch bigint").parquet(path)
-    return rows.join(done, "batch", "left_semi").drop("batch")
+        return store.spark.createDataFrame([], columns + ", batch bigint")
+    return store.spark.read.schema(columns + ", batch bigint").parquet(path).join(done, "batch", "left_semi")
 
 
 def created_tasks(spark: SparkSession, out: str, tasks: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from taskspark.sources.tables import load_table
 from taskspark.streaming import streams
 
 from conftest import rows
+from models import apply_users
 
 
 def _split(df, folder, name, parts):
@@ -84,6 +85,24 @@ def test_access_stream_counts_each_seq_once(spark, odd):
     assert sorted(got, key=key_) == sorted(want, key=key_)
 
 
+@pytest.mark.parametrize("order", [[0, 1, 0, 2], [2, 0, 1, 3, 0]])
+def test_people_stream_equals_model_in_any_order(spark, odd, order):
+    """Parts of the log arrive in order or late, some twice, with a restart after each."""
+    users, log = load_table(spark, odd, "users"), load_table(spark, odd, "user_commands")
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    parts = _split(log, f"{work}/prep", "user_commands", len(set(order)))
+    src, out = f"{work}/src", f"{work}/out"
+    os.makedirs(src)
+    for i, part in enumerate(order):
+        _land(spark, parts[part], src, "user_commands", i)
+        streams.run_to_end(streams.start_user_commands(spark, src, users, out))
+    final, outcomes, _ = apply_users(rows(users), rows(log))
+    got = rows(streams.current_users(spark, out, users))
+    assert len(got) == len(final) and {r["id"]: r for r in got} == final
+    assert {r["seq"]: r["code"] for r in rows(streams.user_command_outcomes(spark, out))} == {
+        s: code for s, (code, _) in outcomes.items()}
+
+
 def test_creates_stream_takes_late_bodies(spark, sf001):
     """The newer half of the log arrives first, and a part is delivered twice."""
     tasks, users, log = (load_table(spark, sf001, n) for n in ("tasks", "users", "task_creates"))
