@@ -116,7 +116,7 @@ class ApiReplay:
         return replay.replay_task_commands(self.all_tasks, self.known, self.task_log)
 
     def decided_tasks(self) -> DataFrame:
-        return replay.decide_task_commands(self.all_tasks, self.known, self.task_log)
+        return stored(replay.decide_task_commands(self.all_tasks, self.known, self.task_log), "api-decisions")
 
 
 def replay_api_log(users: DataFrame, tasks: DataFrame, commands: DataFrame) -> ApiReplay:

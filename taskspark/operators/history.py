@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
+from ..plans.scan import plan_keys
 from ..session import stored
 from ..sources.buckets import BucketedTables
 from . import replay, user_changes
@@ -31,8 +32,8 @@ def merge_task_history(tables: BucketedTables, tasks: DataFrame, users: DataFram
     Commands up to the last one merged count as delivered before.
     """
     def grow(last: DataFrame, fresh: DataFrame) -> DataFrame:
-        now = last.where("not deleted")
-        return replay.task_history(now, fresh, replay.decide_task_commands(now, users, fresh))
+        now, chunking = last.where("not deleted"), plan_keys(fresh, "taskId", "seq")
+        return replay.task_history(now, fresh, replay.decide_task_commands(now, users, fresh, chunking), chunking)
     return _merge(tables, TASK_HISTORY, tasks.withColumn("deleted", F.lit(False)), log, grow)
 
 
@@ -55,22 +56,23 @@ def _merge(tables: BucketedTables, columns: str, rows: DataFrame, log: DataFrame
         held = rows.withColumns({"version": F.lit(0), "from_seq": none, "to_seq": none}).select(*schema.names)
     last = held.where("to_seq is null")
     fresh = log if before.upto is None else log.where(F.col("seq") > before.upto)
-    base = last.select("id", F.col("version").alias("_base"), F.col("from_seq").alias("_from"))
-    grown = grow(last, fresh).join(base, "id", "left")
-    old = (F.col("version") == 0) & F.col("_base").isNotNull()
-    changes = grown.where(~old | F.col("to_seq").isNotNull()).withColumns({
-        "action": F.when(old, "closed").otherwise("added"),
-        "from_seq": F.when(old, F.col("_from")).otherwise(F.col("from_seq")),
-        "version": (F.col("version") + F.coalesce("_base", F.lit(0))).cast("int")})
-    changes = stored(changes.select("action", *schema.names), "history-changes")
-
-    touched = list(range(tables.buckets)) if first else tables.touched(changes, "id")
-    if not first:
-        held = tables.read("history", schema, before, touched)
+    grown = grow(last, fresh).select(*schema.names)
+    top = fresh.agg(F.max("seq")).first()[0]
+    upto = before.upto if top is None else top
+    old = F.col("from_seq").isNull() if before.upto is None else F.coalesce(F.col("from_seq") <= before.upto, F.lit(True))
+
+    def changed(rows: DataFrame) -> DataFrame:
+        return rows.where(~old | F.col("to_seq").isNotNull()).select(F.when(old, "closed").otherwise("added").alias("action"), *schema.names)
+    if first:  # every version is new to the table, so it is written as it comes
+        tables.write("history", grown, "id", 0)
+        return changed(tables.read("history", schema, tables.publish(0, before, list(range(tables.buckets)), upto)))
+
+    changes = stored(changed(grown), "history-changes")
+    touched = tables.touched(changes, "id")
+    held = tables.read("history", schema, before, touched)
     closed = changes.where("action = 'closed'").select("id", "version")
     tables.write("history", held.join(closed, ["id", "version"], "left_anti").unionByName(changes.drop("action")), "id", before.run + 1)
-    top = fresh.agg(F.max("seq")).first()[0]
-    tables.publish(before.run + 1, before, touched, before.upto if top is None else top)
+    tables.publish(before.run + 1, before, touched, upto)
     return changes
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import USER_ROLES, USER_STATUSES, canonical, folded, text_fits
 from ..plans.components import connected_components
-from ..plans.scan import LAST, SUM, Chunking, plan_chunks, prefix_scan
+from ..plans.scan import FIRST, LAST, SUM, Chunking, plan_chunks, plan_keys, prefix_scan, split_busy
 from ..session import stored
 from ..sources.schema import DOCUMENT_MAX, EMAIL_MAX, NAME_MAX, USER_COLUMNS
 
@@ -227,43 +227,34 @@ def final_users(users: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def user_history(users: DataFrame, decided: DataFrame, chunking: Chunking | None = None) -> DataFrame:
-    """Every version of every person: stored or created row, then one per changing command."""
-    op = F.col("op")
+    """Every version of every person: stored or created row, then one per changing command.
+
+    ``users`` may have the columns ``version`` and ``from_seq`` of versions to go on from.
+    """
     acc = decided.where("accepted")
-    if chunking is None:
-        chunking = plan_chunks(acc, "seq")
-    v0_stored = users.select("id", F.lit(None).cast("bigint").alias("from_seq"), *FIELDS)
-    v0_created = acc.where(op == "create").select(
-        F.col("target").alias("id"), F.col("seq").alias("from_seq"), "name", "email", "document",
-        F.col("role_new").alias("role"), F.col("status_new").alias("status"))
-    v0 = v0_stored.unionByName(v0_created).withColumn("version", F.lit(0))
-    changes = acc.where(op != "create").select(
-        F.col("target").alias("id"), "seq", "op", "name", "email", "document",
-        F.col("role_new").alias("role"), F.col("status_new").alias("status"))
-    init = v0.select(F.col("id").alias("_i"), F.struct(*FIELDS).alias("_v0"))
-    changes = changes.join(init, changes["id"] == init["_i"], "left").drop("_i")
-    changes = prefix_scan(changes, ["id"], "seq", {
-        "_pu": F.when(op == "update", F.struct("name", "email", "document", "role")),
-        "_ps": F.struct(F.col("status").alias("status")),
-    }, LAST, chunking)
-    before = {f: (F.when(F.col("_pu").isNotNull(), F.col(f"_pu.{f}")).otherwise(F.col(f"_v0.{f}"))
-                  if f != "status" else
-                  F.when(F.col("_ps").isNotNull(), F.col("_ps.status")).otherwise(F.col("_v0.status")))
-              for f in FIELDS}
-    after = {f: (F.col(f) if f == "status" else
-                 F.when(op == "update", F.col(f)).otherwise(before[f])) for f in FIELDS}
-    changed = None
-    for f in FIELDS:
-        d = ~after[f].eqNullSafe(before[f])
-        changed = d if changed is None else changed | d
-    versions = changes.where(changed).select("id", F.col("seq").alias("from_seq"),
-                                             *[after[f].alias(f) for f in FIELDS])
-    versions = prefix_scan(versions, ["id"], "from_seq", {"_n": F.lit(1).cast("bigint")}, SUM, chunking)
-    versions = versions.withColumn("version", (F.col("_n") + 1)).drop("_n")
-    allv = v0.unionByName(versions.select(*v0.columns))
-    nxt = allv.select(F.col("id").alias("_nid"), (F.col("version") - 1).alias("_pv"), F.col("from_seq").alias("to_seq"))
-    out = allv.join(nxt, (allv["id"] == nxt["_nid"]) & (allv["version"] == nxt["_pv"]), "left")
-    return out.select("id", F.col("version").cast("int").alias("version"), "from_seq", "to_seq", *FIELDS)
+    none, known = F.lit(None).cast("bigint"), "version" in users.columns
+    held = users.select("id", F.lit(FIRST).alias("_at"), (F.col("from_seq") if known else none).alias("from_seq"),
+                        (F.col("version") if known else F.lit(0)).alias("_step"), F.lit(True).alias("_start"), *FIELDS)
+    create = F.col("op") == "create"
+    sent = acc.select(
+        F.col("target").alias("id"), F.col("seq").alias("_at"), F.col("seq").alias("from_seq"), F.when(create, 0).otherwise(1).alias("_step"),
+        create.alias("_start"), *[F.when(F.col("op").isin("create", "update"), F.col(f)).alias(f) for f in ("name", "email", "document")],
+        F.when(F.col("op").isin("create", "update"), F.col("role_new")).alias("role"), F.col("status_new").alias("status"),
+        F.col("op").isin("create", "update").alias("_whole"))
+    rows = held.withColumn("_whole", F.lit(True)).unionByName(sent)
+    profile = [f for f in FIELDS if f != "status"]
+
+    def number(rows: DataFrame, chunking: Chunking) -> DataFrame:
+        rows = prefix_scan(rows, ["id"], "_at", {
+            "_profile": F.when(F.col("_whole"), F.struct(*profile)), "_status": F.struct("status")}, LAST, chunking)
+        changed = F.col("_start") | ~F.col("status").eqNullSafe(F.col("_status.status"))
+        for f in profile:
+            changed = changed | (F.col("_whole") & ~F.col(f).eqNullSafe(F.col("_profile")[f]))
+        rows = rows.where(changed).withColumns({f: F.when(F.col("_whole"), F.col(f)).otherwise(F.col("_profile")[f]) for f in profile})
+        rows = prefix_scan(chunking.settled(rows.drop("_profile", "_status")), ["id"], "_at", {"_n": F.col("_step")}, SUM, chunking)
+        rows = rows.withColumns({"version": (F.col("_n") + F.col("_step")).cast("int"), "_back": -F.col("_at")})
+        return prefix_scan(chunking.settled(rows), ["id"], "_back", {"to_seq": F.col("from_seq")}, LAST, chunking.scaled(-1))
+    return split_busy(rows, "id", chunking or plan_keys(acc, "target", "seq"), number).select("id", "version", "from_seq", "to_seq", *FIELDS)
 
 
 # ---------------------------------------------------------- independent ops

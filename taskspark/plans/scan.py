@@ -15,26 +15,40 @@ chunks of about equal size, so a window partition is ``(key, chunk)``:
 
 Chunk bounds come from one aggregate (approximate quantiles) and are fixed
 literals afterwards, so recomputing a lost partition gives the same chunks.
+
+Only few keys have so many rows.  ``split_busy`` treats the others whole: one shuffle
+by key serves all windows over them, and there is nothing to carry.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 LAST, MAX, SUM = "last", "max", "sum"
+FIRST = -(1 << 62)  # a place before every command
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+BUSY_ROWS = 50_000
+ROWS_PER_PARTITION = 250_000
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Cuts an integral order column at fixed bounds."""
+    """Cuts an integral order column at fixed bounds.
+
+    ``busy`` lists the keys that need it, where that is known, and ``rows`` counts all rows.
+    """
 
     bounds: tuple[int, ...] = ()
+    busy: tuple[int, ...] | None = None
+    rows: int = 0
 
     def chunk(self, order: Column) -> Column:
         if not self.bounds:
@@ -45,9 +59,13 @@ class Chunking:
         return F.aggregate(F.lit(steps), F.lit(0), lambda n, step: F.when(
             F.get(bounds, n + step - 1) <= order, n + step).otherwise(n)).cast("bigint")
 
+    def settled(self, df: DataFrame) -> DataFrame:
+        """``df``, stored if it is scanned in chunks, since that reads it twice."""
+        return stored(df, "scanned-rows") if self.bounds else df
+
     def scaled(self, factor: int) -> Chunking:
         """The same chunks for the order column times ``factor``."""
-        return Chunking(tuple(b * factor for b in self.bounds))
+        return Chunking(tuple(sorted(b * factor for b in self.bounds)))
 
 
 def plan_chunks(df: DataFrame, order: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
@@ -61,6 +79,30 @@ def plan_chunks(df: DataFrame, order: str, rows_per_chunk: int = DEFAULT_ROWS_PE
     return Chunking(tuple(sorted(set(marks or ()))))
 
 
+def plan_keys(df: DataFrame, key: str, order: str, busy_rows: int = BUSY_ROWS) -> Chunking:
+    """Find the keys with more than ``busy_rows`` rows, and bounds for their rows."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    found = counts.agg(F.sum("n").alias("rows"), F.collect_list(F.when(F.col("n") > busy_rows, F.col(key))).alias("busy")).first()
+    busy = tuple(sorted(found["busy"]))
+    bounds = plan_chunks(df.where(F.col(key).isin(*busy)), order, busy_rows).bounds if busy else ()
+    return Chunking(bounds, busy, found["rows"] or 0)
+
+
+def split_busy(df: DataFrame, key: str, chunking: Chunking, work: Callable[[DataFrame, Chunking], DataFrame]) -> DataFrame:
+    """``work(rows, chunking)`` over all rows: in chunks for busy keys, without for the others.
+
+    ``work`` must treat each key on its own.  Rows of the other keys come partitioned by key.
+    """
+    if chunking.busy is None:
+        return work(df, chunking)
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(chunking.rows / ROWS_PER_PARTITION))
+    if not chunking.busy:
+        return work(df.repartition(parts, key), Chunking())
+    busy = F.coalesce(F.col(key).isin(*chunking.busy), F.lit(False))
+    return work(df.where(~busy).repartition(parts, key), Chunking()).unionByName(
+        work(stored(df.where(busy), "busy-keys"), Chunking(chunking.bounds)))
+
+
 def _within(kind: str, v: Column, w) -> Column:
     if kind == LAST:
         return F.last(v, ignorenulls=True).over(w)
@@ -89,6 +131,9 @@ def prefix_scan(df: DataFrame, keys: list[str], order: str, values: dict[str, Co
     """
     if chunking is None:
         chunking = plan_chunks(df, order)
+    if not chunking.bounds:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumns({n: _combine(kind, _within(kind, v, earlier), F.lit(None)) for n, v in values.items()})
     chunk = "_scan_chunk"
     tmp = {name: f"_scan_v_{i}" for i, name in enumerate(values)}
     rows = df.withColumn(chunk, chunking.chunk(F.col(order).cast("bigint")))

@@ -3,7 +3,7 @@
 import pytest
 
 from taskspark.operators import replay
-from taskspark.plans.scan import Chunking
+from taskspark.plans.scan import Chunking, plan_keys
 from taskspark.sources.tables import load_table
 
 from conftest import rows
@@ -39,3 +39,21 @@ def test_replay_matches_model(spark, request, which):
     hist = rows(replay.task_history(tasks, log, decided, Chunking(tuple(range(lo, hi, max(1, (hi - lo) // 11))))))
     key = lambda h: (h["id"], h["version"])
     assert sorted(hist, key=key) == sorted(history, key=key)
+
+
+def test_busy_tasks_are_decided_in_parts(spark, odd):
+    tasks, users, log, t_rows, uids, c_rows = _inputs(spark, odd)
+    _, outcomes, history, _ = replay_tasks(t_rows, uids, c_rows)
+    chunking = plan_keys(log, "taskId", "seq", busy_rows=20)
+    assert chunking.busy and len(chunking.bounds) > 1
+    decided = replay.decide_task_commands(tasks, users, log, chunking)
+    assert {r["seq"]: (r["code"], r["affected"]) for r in rows(decided)} == outcomes
+    key = lambda h: (h["id"], h["version"])
+    assert sorted(rows(replay.task_history(tasks, log, decided, chunking)), key=key) == sorted(history, key=key)
+
+
+def test_commands_are_not_joined_with_their_tasks(spark, sf001):
+    """All commands of a busy task would meet in one join task."""
+    tasks, users, log, *_ = _inputs(spark, sf001)
+    plan = replay.decide_task_commands(tasks, users, log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # assigns with people
