@@ -1,8 +1,12 @@
 """Access-log audits: what the route guards decided for every logged request.
 
-The log is delivered at least once, so every job first keeps one row per
-``seq``.  Token checks, route matching and verdicts are column expressions in
-one projection; the reports are aggregations or joins on top of it.
+The log is delivered at least once, so every job keeps one row per ``seq``.  Token
+checks, route matching and verdicts are column expressions in one projection; the
+reports are aggregations or joins on top of it.
+
+Repeats are removed after the checks.  So no header is shuffled, and a report's filter
+on a verdict reads the finished column.  Without that step between them, Spark would put
+the whole token check into the filter, once for each place that uses a part of it.
 """
 
 from __future__ import annotations
@@ -30,18 +34,18 @@ def audit_tokens(requests: DataFrame, key: str) -> DataFrame:
         F.when(ok, F.col("t.role")).alias("role"),
         F.when(ok, F.col("t.name")).alias("name"),
         F.when(ok, F.col("t.expires_at")).alias("expires_at"),
-    ).distinct()  # repeats are removed after the check, so that no header is shuffled
+    ).dropDuplicates(["seq"])
 
 
 def classify_requests(requests: DataFrame, key: str) -> DataFrame:
     """Distinct requests with normalised path, route, guard, code and token fields."""
-    r = distinct_requests(requests).select("seq", "ts", "method", "path", "authorization")
+    r = requests.select("seq", "ts", "method", "path", "authorization")
     v = with_access_verdict(r, "method", "path", "authorization", "ts", key)
-    return v.select(
+    return distinct_requests(v.select(
         "seq", "ts", "method", "path", "norm_path", "route", "guard", "code",
         F.col("tok.code").cast("int").alias("token_code"),
         F.col("tok.id").alias("claim_id"), F.col("tok.role").alias("claim_role"),
-    )
+    ))
 
 
 def access_audit(requests: DataFrame, key: str) -> DataFrame:
@@ -103,8 +107,8 @@ def foreign_task_access(classified: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def token_sessions(requests: DataFrame, key: str) -> DataFrame:
     """Per correctly signed token: holder, lifetime, uses and uses after expiry."""
-    r = distinct_requests(requests).select("seq", "ts", "authorization")
-    signed = with_token_check(r, "authorization", "ts", key, "t").where(F.col("t.signed"))
+    r = with_token_check(requests.select("seq", "ts", "authorization"), "authorization", "ts", key, "t")
+    signed = distinct_requests(r.select("seq", "ts", "t")).where(F.col("t.signed"))
     return (signed.groupBy(F.col("t.token").alias("token"))
             .agg(F.first("t.id").alias("id"), F.first("t.role").alias("role"),
                  F.first("t.issued_at").alias("issued_at"), F.first("t.expires_at").alias("expires_at"),

@@ -131,3 +131,12 @@ def test_any_expiry_claim_gives_a_verdict(spark):
     got = {r["seq"]: r["code"] for r in access.audit_tokens(df, "k").collect()}
     for i, (_, want) in enumerate(claims):
         assert got[2 * i + 1] == 403 and got[2 * i] in ((want,) if want else (200, 403))
+
+
+def test_filters_read_the_finished_verdict(spark, sf001):
+    """A filter that Spark moves below the token check repeats the check for each value it reads."""
+    seen = access.classify_requests(load_table(spark, sf001, "requests"), "key")
+    plans = [f._jdf.queryExecution().optimizedPlan().toString() for f in (access.admin_activity_daily(seen), access.approx_daily_active_users(seen))]
+    for plan in plans:
+        assert not [line for line in plan.splitlines() if "Filter" in line and "parsejson" in line.lower().replace("_", "")]
+        assert plan.index("Filter") < plan.rindex("Aggregate")
