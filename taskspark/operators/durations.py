@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import equals_folded
-from ..plans.scan import MAX, prefix_scan
+from ..plans.scan import MAX, Chunking, plan_keys, prefix_scan, split_busy
 from .replay import changes_task
 
 DONE = "completada"
@@ -28,15 +28,16 @@ def _micros(moment) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), moment)
 
 
-def time_in_status(tasks: DataFrame, log: DataFrame, decided: DataFrame) -> DataFrame:
+def time_in_status(tasks: DataFrame, log: DataFrame, decided: DataFrame, chunking: Chunking | None = None) -> DataFrame:
     """Seconds each task waited and was worked on, when it was first done, and how often it was reopened.
 
     Returns ``(id, pendiente_s, en_progreso_s, done_at, reopened, createdAt, stopped_at)``, where
     the last is the moment at which the task's clock stops.
     """
     start = tasks.select(F.col("id").alias("taskId"), "createdAt")
-    versions = decided.where(changes_task()).select("taskId", "seq", "ts", "op", "status_before", "status_after").join(start, "taskId")
-    versions = prefix_scan(versions, ["taskId"], "seq", {"_earlier": F.col("ts")}, MAX)
+    versions = decided.where(changes_task()).select("taskId", "seq", "ts", "op", "status_before", "status_after")
+    versions = split_busy(versions, "taskId", chunking or plan_keys(log, "taskId", "seq"),
+                          lambda rows, chunks: prefix_scan(rows, ["taskId"], "seq", {"_earlier": F.col("ts")}, MAX, chunks)).join(start, "taskId")
     versions = versions.withColumn("moment", F.greatest("createdAt", "ts", "_earlier"))
 
     def moved(status: str) -> Column:
