@@ -47,8 +47,10 @@ def route_name(method: str, template: str) -> str:
     return f"{method} {template}"
 
 
-def _pattern(template: str) -> str:
-    return "^" + template.replace(":x", "[^/]+") + r"\z"
+def _fits(path: Column, template: str) -> Column:
+    if ":x" not in template:
+        return path == F.lit(template)
+    return path.rlike("^" + template.replace(":x", "[^/]+") + r"\z")
 
 
 def normalized_path(path) -> Column:
@@ -66,16 +68,16 @@ def routing_method(method) -> Column:
 
 
 def match_route(method, norm_path) -> Column:
-    """Struct ``(route, guard)`` of the first matching route, NULL fields when none."""
-    m = routing_method(method)
-    p = col(norm_path)
-    route = guard = None
-    for verb, template, need in ROUTES:
-        cond = (m == F.lit(verb)) & p.rlike(_pattern(template))
-        name = F.lit(route_name(verb, template))
-        route = F.when(cond, name) if route is None else route.when(cond, name)
-        guard = F.when(cond, F.lit(need)) if guard is None else guard.when(cond, F.lit(need))
-    return F.struct(route.alias("route"), guard.alias("guard"))
+    """Struct ``(route, guard)`` of the first matching route, NULL when none.
+
+    Only the templates of the request's own method are tried, each at most once.
+    """
+    m, p = routing_method(method), col(norm_path)
+    number = F.coalesce(*[
+        F.when(m == F.lit(verb), F.coalesce(*[F.when(_fits(p, t), F.lit(i)) for i, (v, t, _) in enumerate(ROUTES) if v == verb]))
+        for verb in dict.fromkeys(v for v, _, _ in ROUTES)])
+    routes = [F.struct(F.lit(route_name(v, t)).alias("route"), F.lit(need).alias("guard")) for v, t, need in ROUTES]
+    return F.get(F.array(*routes), number)
 
 
 def with_access_verdict(df: DataFrame, method: str, path: str, header: str, ts: str, key: str) -> DataFrame:

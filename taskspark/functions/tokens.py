@@ -38,13 +38,14 @@ def hmac_sha256(key: str, message: Column) -> Column:
 
 def base64url_decode(part: Column) -> Column:
     """Decode unpadded base64url text to binary, NULL when it is not base64."""
-    std = F.translate(part, "-_", "+/")
-    pad = F.repeat(F.lit("="), (F.lit(4) - F.length(std) % 4) % 4)
+    std = F.replace(F.replace(part, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
+    pad = F.substring(F.lit("==="), F.lit(1), (F.lit(4) - F.length(part) % 4) % 4)
     return F.try_to_binary(F.concat(std, pad), F.lit("base64"))
 
 
 def base64url_encode(data: Column) -> Column:
-    return F.regexp_replace(F.translate(F.base64(data), "+/", "-_"), "=+$", "")
+    std = F.replace(F.replace(F.base64(data), F.lit("+"), F.lit("-")), F.lit("/"), F.lit("_"))
+    return F.rtrim(std, F.lit("="))
 
 
 def bearer_token(header) -> Column:

@@ -8,7 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from taskspark.functions.routes import with_access_verdict
+from taskspark.functions.routes import ROUTES, with_access_verdict
 from taskspark.operators import access
 from taskspark.sources.schema import REQUESTS
 from taskspark.sources.tables import load_table
@@ -140,3 +140,10 @@ def test_filters_read_the_finished_verdict(spark, sf001):
     for plan in plans:
         assert not [line for line in plan.splitlines() if "Filter" in line and "parsejson" in line.lower().replace("_", "")]
         assert plan.index("Filter") < plan.rindex("Aggregate")
+
+
+def test_each_route_template_is_tried_once(spark, sf001):
+    """Pattern checks are what matching costs, so naming the guard must not repeat those for the route."""
+    log = load_table(spark, sf001, "requests")
+    plan = with_access_verdict(log, "method", "path", "authorization", "ts", KEY).select("seq", "route", "guard", "code")
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == sum(":x" in template for _, template, _ in ROUTES)
