@@ -87,7 +87,7 @@ def _claims(users: DataFrame, cmds: DataFrame, max_id: int) -> DataFrame:
         claims = both.join(shared, "key").select("seq", "id", *[
             (F.col("value") if f == field else F.lit(None).cast("string")).alias(f) for f in ("email", "document")])
         found = claims if found is None else found.unionByName(claims)
-    wanted = found.groupBy("seq", "id").agg(F.max("email").alias("email"), F.max("document").alias("document"))
+    wanted = stored(found.groupBy("seq", "id").agg(F.max("email").alias("email"), F.max("document").alias("document")), "wanted-values")
     # An update gives the former values free, so all updates of these people count, and all
     # of people whom the log creates, since their creates are not known by that id yet.
     people = wanted.select("id").unionByName(asks.where(F.col("id") > max_id).select("id")).distinct()
